@@ -20,8 +20,12 @@ from skyledger.plans.delay_star import delay_star_rows
 from skyledger.schemas import DELAY_CAUSES
 from skyledger.sources.tables import read_table
 
-_FLIGHTS = F.sum("arr_flights")
-_LATE = F.sum("arr_del15")
+def _flights():
+    return F.sum("arr_flights")
+
+
+def _late():
+    return F.sum("arr_del15")
 
 
 def _ontime(flights: str = "flights", late: str = "late"):
@@ -32,8 +36,8 @@ def carrier_scorecard_report(rows: DataFrame) -> DataFrame:
     """Per (carrier, carrier_name): flights, late flights and the on-time,
     cancelled and diverted percentages, ranked by on-time percentage."""
     agg = rows.groupBy("carrier", "carrier_name").agg(
-        _FLIGHTS.alias("flights"),
-        _LATE.alias("late"),
+        _flights().alias("flights"),
+        _late().alias("late"),
         F.sum("arr_cancelled").alias("cancelled"),
         F.sum("arr_diverted").alias("diverted"),
     )
@@ -52,7 +56,7 @@ def monthly_delay_profile_report(rows: DataFrame) -> DataFrame:
     """Per calendar month across years: flights, on-time percentage and
     delay minutes per late flight."""
     agg = rows.groupBy("month").agg(
-        _FLIGHTS.alias("flights"), _LATE.alias("late"), F.sum("arr_delay").alias("minutes")
+        _flights().alias("flights"), _late().alias("late"), F.sum("arr_delay").alias("minutes")
     )
     return agg.select(
         "month", "flights", _ontime().alias("ontime_per"),
@@ -86,7 +90,7 @@ def delay_cause_breakdown_report(rows: DataFrame) -> DataFrame:
 def location_delay_profile_report(rows: DataFrame) -> DataFrame:
     """On-time percentage per airport, with subtotals per city, state and overall."""
     agg = rows.rollup("state", "city", "airport").agg(
-        F.grouping_id().alias("gid"), _FLIGHTS.alias("flights"), _LATE.alias("late")
+        F.grouping_id().alias("gid"), _flights().alias("flights"), _late().alias("late")
     )
     level = (
         F.when(F.col("gid") == 0, "airport")
@@ -102,7 +106,7 @@ def location_delay_profile_report(rows: DataFrame) -> DataFrame:
 def carrier_yearly_trend_report(rows: DataFrame) -> DataFrame:
     """Per carrier code and year: on-time percentage and its change in
     percentage points from the carrier's previous calendar year."""
-    agg = rows.groupBy("carrier", "year").agg(_FLIGHTS.alias("flights"), _LATE.alias("late"))
+    agg = rows.groupBy("carrier", "year").agg(_flights().alias("flights"), _late().alias("late"))
     scored = agg.withColumn("ontime_per", _ontime())
     previous_year = Window.partitionBy("carrier").orderBy("year").rangeBetween(-1, -1)
     prior = F.first("ontime_per").over(previous_year)
@@ -116,7 +120,7 @@ def carrier_rolling_ontime_report(rows: DataFrame) -> DataFrame:
     """Per carrier and month: on-time percentage over the trailing twelve
     calendar months, and how many of them have rows."""
     agg = rows.groupBy("carrier", "year", "month").agg(
-        _FLIGHTS.alias("flights"), _LATE.alias("late")
+        _flights().alias("flights"), _late().alias("late")
     ).withColumn("mi", month_index(F.col("year"), F.col("month")))
     trailing = Window.partitionBy("carrier").orderBy("mi").rangeBetween(-11, 0)
     return agg.select(
@@ -132,7 +136,7 @@ def carrier_rolling_ontime_report(rows: DataFrame) -> DataFrame:
 def airport_carrier_ranking_report(rows: DataFrame) -> DataFrame:
     """Within each airport and year, carriers ranked by on-time percentage."""
     agg = rows.groupBy("airport", "year", "carrier").agg(
-        _FLIGHTS.alias("flights"), _LATE.alias("late")
+        _flights().alias("flights"), _late().alias("late")
     ).withColumn("ontime_per", _ontime())
     by_ontime = Window.partitionBy("airport", "year").orderBy(F.col("ontime_per").desc_nulls_last())
     return agg.select(
@@ -145,7 +149,7 @@ def worst_airport_months_report(rows: DataFrame, top: int = 20, min_flights: flo
     """The ``top`` airport-months by share of late arrivals, among those with
     at least ``min_flights`` arriving flights."""
     agg = rows.groupBy("airport", "year", "month").agg(
-        _FLIGHTS.alias("flights"), _LATE.alias("late")
+        _flights().alias("flights"), _late().alias("late")
     ).where(F.col("flights") >= min_flights)
     ranked_order = [F.col("late_per").desc(), "airport", "year", "month"]
     best = (
@@ -162,7 +166,7 @@ def worst_airport_months_report(rows: DataFrame, top: int = 20, min_flights: flo
 def seasonal_airport_index_report(rows: DataFrame) -> DataFrame:
     """Per airport and calendar month: on-time percentage against the
     airport's all-month level, and the month's rank within the airport."""
-    agg = rows.groupBy("airport", "month").agg(_FLIGHTS.alias("flights"), _LATE.alias("late"))
+    agg = rows.groupBy("airport", "month").agg(_flights().alias("flights"), _late().alias("late"))
     airport = Window.partitionBy("airport")
     scored = agg.select(
         "airport", "month", "flights", _ontime().alias("ontime_per"),
@@ -208,7 +212,7 @@ def cancellation_trend_report(clean: DataFrame) -> DataFrame:
     """National cancellation and diversion percentages per month, with the
     trailing twelve-month cancellation percentage (over cleaned rows)."""
     agg = clean.groupBy("year", "month").agg(
-        _FLIGHTS.alias("flights"),
+        _flights().alias("flights"),
         F.sum("arr_cancelled").alias("cancelled"),
         F.sum("arr_diverted").alias("diverted"),
     ).withColumn("mi", month_index(F.col("year"), F.col("month")))
