@@ -19,7 +19,7 @@ def build_and_publish(spark: SparkSession, root: str, out: str, db: str) -> list
     (rawdata_tab) are written but not published.
     """
     delay = write_delay_star(spark, read_table(spark, root, "delay_stats"), f"{out}/delay_star")
-    status_paths = write_status_star(spark, read_table(spark, root, "flight_status"), f"{out}/status_star")
+    status_paths = write_status_star(spark, read_table(spark, root, "flight_status", spread=True), f"{out}/status_star")
     return publish_tables(spark, delay.publish_order() + publishable(status_paths), db)
 
 

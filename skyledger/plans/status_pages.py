@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,23 +50,23 @@ def field_inventory(pages: DataFrame, session_zone: str) -> DataFrame:
     """Paths of members present in records (through nested objects, not arrays),
     with the records holding them, non-null ones and the JSON types seen."""
     spark = pages.sparkSession
-    records = page_records(pages, session_zone).select(
-        F.concat_ws(":", F.col("page_id").cast("string"), F.col("pos").cast("string")).alias("rid"),
-        F.lit("").alias("prefix"),
-        F.col("record").alias("node"),
-    )
+    # Parsed once and kept: each level below reads the stored records.
+    frontier = page_records(pages, session_zone).select(
+        F.lit("").alias("prefix"), F.col("record").alias("node")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = [frontier]
     levels: list[DataFrame] = []
-    frontier = records
     while True:
         members = spark.sql(
-            "SELECT f.rid, concat(f.prefix, e.key) AS path, e.value AS value "
+            "SELECT concat(f.prefix, e.key) AS path, e.value AS value "
             "FROM {frontier} AS f, LATERAL variant_explode(f.node) AS e",
             frontier=frontier,
         ).withColumn("kind", json_kind(F.col("value")))
-        levels.append(members.select("rid", "path", "kind"))
+        levels.append(members.select("path", "kind"))
         nested = members.where(F.col("kind") == "object").select(
-            "rid", F.concat(F.col("path"), F.lit(".")).alias("prefix"), F.col("value").alias("node")
-        )
+            F.concat(F.col("path"), F.lit(".")).alias("prefix"), F.col("value").alias("node")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        kept.append(nested)
         # The nesting depth of the records bounds this loop (a few levels).
         if nested.limit(1).count() == 0:
             break
@@ -73,6 +74,7 @@ def field_inventory(pages: DataFrame, session_zone: str) -> DataFrame:
     found = levels[0]
     for level in levels[1:]:
         found = found.unionByName(level)
+    # A path occurs at most once per record, so counting rows counts records.
     return found.groupBy("path").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("kind") != "null").alias("non_null"),
@@ -84,7 +86,7 @@ def field_inventory(pages: DataFrame, session_zone: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "status_pages")
+    return read_table(spark, root, "status_pages", spread=True)
 
 
 def status_page_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +97,7 @@ def status_page_landing(spark: SparkSession, root: str) -> DataFrame:
     """Flatten usable pages and land them by poll day; quarantine the others."""
     pages = _pages(spark, root)
     out = f"{output_root(spark)}/status_landing"
-    land_snapshot(flatten_pages(pages, _zone(spark)), f"{out}/flight_status")
+    land_snapshot(flatten_pages(pages, _zone(spark)), f"{out}/flight_status", cluster_by=("page_id", "pos"))
     unusable_pages(pages).write.mode("overwrite").parquet(f"{out}/quarantine")
     return flatten_pages(pages, _zone(spark))
 

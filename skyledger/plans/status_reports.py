@@ -200,7 +200,7 @@ def preview_rows(rows: DataFrame, n: int = 100) -> DataFrame:
 
 
 def _status(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "flight_status")
+    return read_table(spark, root, "flight_status", spread=True)
 
 
 def _latest(spark: SparkSession, root: str) -> DataFrame:

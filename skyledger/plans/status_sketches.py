@@ -58,8 +58,8 @@ def distinct_flights_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delay_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
-    return delay_quantiles_per_airline(distinct_records(read_table(spark, root, "flight_status")))
+    return delay_quantiles_per_airline(distinct_records(read_table(spark, root, "flight_status", spread=True)))
 
 
 def route_heavy_hitters_approx(spark: SparkSession, root: str) -> DataFrame:
-    return heavy_routes(distinct_records(read_table(spark, root, "flight_status")))
+    return heavy_routes(distinct_records(read_table(spark, root, "flight_status", spread=True)))
