@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +33,10 @@ def dense_index(df: DataFrame, order: Sequence[str | Column], key: str) -> DataF
     ensure_checkpoint_dir(df.sparkSession)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    # Persisted first so that writing the checkpoint does not recompute the rows.
+    ordered.persist(StorageLevel.MEMORY_AND_DISK)
     frozen = ordered.checkpoint(eager=True)
+    ordered.unpersist()
     numbered = frozen.withColumn(_PARTITION, F.spark_partition_id()).withColumn(
         _ROW_ID, F.monotonically_increasing_id()
     )

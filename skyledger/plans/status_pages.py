@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.schemas import FLIGHT_STATUS, STATUS_COLUMNS
 from skyledger.session import output_root
 from skyledger.sources.snapshots import land_snapshot
 from skyledger.sources.status_json import (
@@ -15,6 +16,7 @@ from skyledger.sources.status_json import (
     page_records,
     record_checks,
     unusable_pages,
+    with_parsed_body,
 )
 from skyledger.sources.tables import read_table
 
@@ -93,13 +95,25 @@ def status_page_validation(spark: SparkSession, root: str) -> DataFrame:
     return classify_pages(_pages(spark, root))
 
 
+def land_pages(pages: DataFrame, session_zone: str, out: str) -> str:
+    """Land the records of usable pages under ``out/flight_status`` by poll day and
+    the unusable pages under ``out/quarantine``; each body is parsed once."""
+    parsed = with_parsed_body(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        landed = f"{out}/flight_status"
+        rows = flatten_pages(parsed, session_zone, parsed=True)
+        land_snapshot(rows, landed, cluster_by=("page_id", "pos"))
+        unusable_pages(parsed, parsed=True).write.mode("overwrite").parquet(f"{out}/quarantine")
+    finally:
+        parsed.unpersist()
+    return landed
+
+
 def status_page_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Flatten usable pages and land them by poll day; quarantine the others."""
-    pages = _pages(spark, root)
-    out = f"{output_root(spark)}/status_landing"
-    land_snapshot(flatten_pages(pages, _zone(spark)), f"{out}/flight_status", cluster_by=("page_id", "pos"))
-    unusable_pages(pages).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return flatten_pages(pages, _zone(spark))
+    """Flatten usable pages and land them by poll day; quarantine the others.
+    Returns the landed rows."""
+    landed = land_pages(_pages(spark, root), _zone(spark), f"{output_root(spark)}/status_landing")
+    return spark.read.schema(FLIGHT_STATUS).parquet(landed).select(*STATUS_COLUMNS)
 
 
 def status_record_quarantine(spark: SparkSession, root: str) -> DataFrame:
