@@ -32,58 +32,64 @@ def weighted_pagerank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    relative_tolerance: float = 1e-5,
-    max_iterations: int = 500,
+    relative_tolerance: float = 5e-5,
+    max_iterations: int = 1000,
+    block: int = 10,
 ) -> DataFrame:
     """PageRank with edge weights: ``vertices(id)``, ``edges(src, dst, w)``.
 
-    r(v) = (1 - d) / N + d * (sum over u of r(u) * w(u, v) / W(u) + D / N),
-    where D is the rank held by vertices without outgoing edges; ranks sum to 1.
-    Every rank is at least (1 - d) / N, and once the ranks move by at most ``t``
-    in total (L1) they are within t * d / (1 - d) of the fixed point; iteration
-    stops when that bound is ``relative_tolerance`` of the smallest possible rank.
+    The ranks solve r(v) = (1 - d) / N + d * (sum over u of r(u) * w(u, v) / W(u)
+    + D / N), where D is the rank held by vertices without outgoing edges, and
+    sum to 1. With uniform teleport and uniform redistribution of dangling rank,
+    r is the normalised solution of y = (1 - d) / N + d * P y, where P leaves
+    dangling rank out; iterating y needs no global sum per step.
+
+    Transitions are hash-partitioned by destination once and kept; each step
+    broadcasts the rank vector (its size is checked first) and sums per
+    destination inside those partitions, so an iteration shuffles nothing.
+    ``block`` steps run per job. y's L1 error is at most d / (1 - d) times its
+    last L1 move; iteration stops once that bound is ``relative_tolerance`` of
+    the smallest possible rank, (1 - d) / N.
     """
+    spark = vertices.sparkSession
     n = vertices.count()
     if n == 0:
         return vertices.select(F.col("id"), F.lit(None).cast("double").alias("rank"))
+    if n > BROADCAST_ROW_LIMIT:
+        raise ValueError(f"{n} vertices exceed the broadcast limit of the rank vector")
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    transitions = (
-        edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    # A zero-weight self step per vertex makes every vertex a destination.
+    steps = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).unionByName(
+        vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("p"))
     )
-    has_out = out_weight.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    base = vertices.join(has_out, "id", "left").select(
-        "id", F.coalesce("has_out", F.lit(False)).alias("has_out")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    tolerance = relative_tolerance * (1.0 - damping) ** 2 / (damping * n)
-    ranks = _settle(base.select("id", "has_out", F.lit(1.0 / n).alias("rank")))
-    dangling = ranks.where(~F.col("has_out")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(max_iterations):
-        current = _maybe_broadcast(ranks, n)
-        contrib = (
-            transitions.join(current.select(F.col("id").alias("src"), "rank"), "src")
-            .groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("c"))
-        )
-        updated = base.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id", "has_out",
-            (F.lit((1.0 - damping) / n)
-             + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
-        )
-        updated = _settle(updated)
-        # One small aggregate per iteration: the total move and the next dangling mass.
-        moved, dangling = (
-            updated.alias("a").join(_maybe_broadcast(ranks, n).alias("b"), "id")
-            .select(
-                F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))),
-                F.coalesce(F.sum(F.when(~F.col("a.has_out"), F.col("a.rank"))), F.lit(0.0)),
-            )
-            .first()
-        )
-        ranks = updated
+    parts = max(1, min(spark.sparkContext.defaultParallelism, steps.count() // 50_000 + 1))
+    transitions = _settle(steps.repartition(parts, "dst"))
+    teleport = F.lit((1.0 - damping) / n)
+    tolerance = relative_tolerance * (1.0 - damping) ** 2 / (2.0 * damping * n)
+
+    def step(ranks: DataFrame, keep_previous: bool) -> DataFrame:
+        spread = F.broadcast(ranks.select(F.col("id").alias("src"), F.col("rank").alias("r")))
+        summed = transitions.join(spread, "src").groupBy("dst").agg(
+            (teleport + F.lit(damping) * F.sum(F.col("p") * F.col("r"))).alias("rank")
+        ).withColumnRenamed("dst", "id")
+        if not keep_previous:
+            return summed
+        previous = F.broadcast(ranks.select("id", F.col("rank").alias("previous")))
+        return summed.join(previous, "id")
+
+    ranks = _settle(vertices.select("id", F.lit(1.0 / n).alias("rank")))
+    done = 0
+    while done < max_iterations:
+        current = ranks
+        for i in range(block):
+            current = step(current.select("id", "rank"), keep_previous=i == block - 1)
+        done += block
+        ranks = _settle(current)
+        moved = ranks.select(F.sum(F.abs(F.col("rank") - F.col("previous")))).first()[0]
         if moved is None or moved <= tolerance:
             break
-    transitions.unpersist()
-    return ranks.select("id", "rank")
+    total = ranks.select(F.sum("rank")).first()[0]
+    return ranks.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
