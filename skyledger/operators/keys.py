@@ -3,8 +3,9 @@
 ``dense_index`` numbers rows ``1..N`` in a total order. A global
 ``row_number()`` window would move every row into a single partition; instead
 the rows are range-partitioned and sorted on the order columns, the row count of
-each partition is prefix-summed (one row per partition), and each row's key is
-its partition's offset plus its position inside the partition.
+each partition is prefix-summed (one number per partition, as ``zipWithIndex``
+does), and each row's key is its partition's offset plus its position inside the
+partition.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.session import ensure_checkpoint_dir
@@ -40,12 +41,14 @@ def dense_index(df: DataFrame, order: Sequence[str | Column], key: str) -> DataF
     numbered = frozen.withColumn(_PARTITION, F.spark_partition_id()).withColumn(
         _ROW_ID, F.monotonically_increasing_id()
     )
-    # One row per partition: a proven bound, so broadcasting it is safe.
-    counts = numbered.groupBy(_PARTITION).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy(_PARTITION).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        _PARTITION, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET)
-    )
+    # One count per partition (a bound of its own: the partition count) comes
+    # back to the driver, is prefix-summed there and broadcast as offsets.
+    sizes = dict(numbered.groupBy(_PARTITION).agg(F.count(F.lit(1))).collect())
+    running, rows = 0, []
+    for part in range(frozen.rdd.getNumPartitions()):
+        rows.append((part, running))
+        running += sizes.get(part, 0)
+    offsets = df.sparkSession.createDataFrame(rows, f"{_PARTITION} int, {_OFFSET} long")
     local = F.col(_ROW_ID) - F.shiftleft(F.col(_PARTITION).cast("long"), _ID_BITS)
     return (
         numbered.join(F.broadcast(offsets), _PARTITION)
