@@ -282,3 +282,44 @@ def poll_day_rows(rows: DataFrame, day: dt.date) -> DataFrame:
 def status_snapshot_scan(spark: SparkSession, root: str) -> DataFrame:
     """Every landed row of poll day 2025-07-04; fails when that day is absent."""
     return poll_day_rows(_status(spark, root), dt.date(2025, 7, 4))
+
+
+# Sentinel texts the flight-status feed uses in place of a missing value.
+STATUS_SENTINELS = ("unknown", "Unknown", "empty")
+
+
+def status_quality_profile(rows: DataFrame) -> DataFrame:
+    """Per column of the landed flight-status rows: total rows and counts of
+    null, empty (''), sentinel, non-ASCII, NaN and negative values.
+
+    All counts come from one aggregation pass; repeated landed rows count.
+    """
+    kinds = {f.name: f.dataType.typeName() for f in rows.schema.fields}
+    aggs = [F.count(F.lit(1)).alias("__total")]
+    zero = F.lit(0).cast("long")
+    for name, kind in kinds.items():
+        col = F.col(name)
+        text = kind == "string"
+        number = kind in ("double", "long", "integer")
+        aggs += [
+            F.count_if(col.isNull()).alias(f"{name}__null"),
+            (F.count_if(col == "") if text else zero).alias(f"{name}__empty"),
+            (F.count_if(col.isin(*STATUS_SENTINELS)) if text else zero).alias(f"{name}__sentinel"),
+            (F.count_if(col.rlike(r"[^\x00-\x7F]")) if text else zero).alias(f"{name}__non_ascii"),
+            (F.count_if(F.isnan(col)) if kind == "double" else zero).alias(f"{name}__nan"),
+            (F.count_if(col < 0) if number else zero).alias(f"{name}__negative"),
+        ]
+    measures = ("null", "empty", "sentinel", "non_ascii", "nan", "negative")
+    stats = F.array(*[
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col("__total").alias("total_rows"),
+            *[F.col(f"{name}__{m}").alias(f"{m}_count") for m in measures],
+        )
+        for name in kinds
+    ])
+    return rows.agg(*aggs).select(F.explode(stats).alias("s")).select("s.*")
+
+
+def status_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return status_quality_profile(_status(spark, root))
