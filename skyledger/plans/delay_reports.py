@@ -275,3 +275,26 @@ def cause_minutes_by_carrier(spark: SparkSession, root: str) -> DataFrame:
 
 def cancellation_trend(spark: SparkSession, root: str) -> DataFrame:
     return cancellation_trend_report(clean_delay_causes(read_table(spark, root, "delay_stats")))
+
+
+def carrier_cause_shift_report(rows: DataFrame) -> DataFrame:
+    """Per carrier code, year and cause: the cause's share of the carrier's late
+    flights that year (sum of the cause's _ct over sum of arr_del15, in percent,
+    rounded) and its change in percentage points from the previous year."""
+    agg = rows.groupBy("carrier", "year").agg(
+        _late().alias("late"), *[F.sum(ct).alias(f"{cause}__ct") for cause, ct, _ in DELAY_CAUSES]
+    )
+    causes = F.array(*[
+        F.struct(F.lit(cause).alias("cause"), F.col(f"{cause}__ct").alias("late_flights"))
+        for cause, _, _ in DELAY_CAUSES
+    ])
+    shares = agg.select("carrier", "year", "late", F.explode(causes).alias("c")).select(
+        "carrier", "year", "c.cause", "c.late_flights",
+        ratio_percent(F.col("c.late_flights"), F.col("late")).alias("share_per"),
+    )
+    previous_year = Window.partitionBy("carrier", "cause").orderBy("year").rangeBetween(-1, -1)
+    return shares.withColumn("change_pp", F.col("share_per") - F.first("share_per").over(previous_year))
+
+
+def carrier_cause_shift(spark: SparkSession, root: str) -> DataFrame:
+    return carrier_cause_shift_report(_star_rows(spark, root))
