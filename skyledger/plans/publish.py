@@ -11,7 +11,7 @@ from skyledger.sources.catalog import publish_tables
 from skyledger.sources.tables import read_table
 
 
-def build_and_publish(spark: SparkSession, root: str, out: str, db: str) -> list[tuple[str, int]]:
+def build_and_publish(spark: SparkSession, root: str, out: str, db: str) -> list[tuple[str, int | None]]:
     """Write both stars under ``out``, then publish their eleven tables in ``db``.
 
     Every Parquet write finishes before the first table is published;
@@ -20,7 +20,7 @@ def build_and_publish(spark: SparkSession, root: str, out: str, db: str) -> list
     """
     delay = write_delay_star(spark, read_table(spark, root, "delay_stats"), f"{out}/delay_star")
     status_paths = write_status_star(spark, read_table(spark, root, "flight_status"), f"{out}/status_star")
-    return publish_tables(spark, delay.publish_order() + publishable(status_paths), db)
+    return publish_tables(spark, delay.publish_order() + publishable(status_paths), db, count_rows=True)
 
 
 def publish_star_tables(spark: SparkSession, root: str) -> DataFrame:
