@@ -11,7 +11,7 @@ import argparse
 import datetime as dt
 from zoneinfo import ZoneInfo
 
-from skyledger.session import build_session
+from skyledger.session import OUTPUT_DIR_CONF, build_session
 
 
 def _today() -> dt.date:
@@ -26,10 +26,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--run-date", type=dt.date.fromisoformat, default=None,
                         help="poll or download day, YYYY-MM-DD (default: today in America/Denver)")
     parser.add_argument("--no-publish", action="store_true", help="write Parquet only")
+    parser.add_argument("--files", action="store_true",
+                        help="daily runs: the input folder holds downloaded CSV files or saved JSON responses")
     parser.add_argument("--master", default=None, help="Spark master for a local run")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master, app_name=f"skyledger-{args.job}")
+    if not spark.conf.get(OUTPUT_DIR_CONF, None):
+        spark.conf.set(OUTPUT_DIR_CONF, args.output)
     run_date = args.run_date or _today()
     publish = not args.no_publish
     if args.job == "delay-star":
@@ -39,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "delay-daily":
         from skyledger.plans.delay_star import run_delay_daily
 
-        run_delay_daily(spark, args.input, args.output, run_date, publish)
+        run_delay_daily(spark, args.input, args.output, run_date, publish, files=args.files)
     elif args.job == "status-star":
         from skyledger.plans.status_star import run_status_star
 
@@ -47,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "status-daily":
         from skyledger.plans.status_star import run_status_daily
 
-        run_status_daily(spark, args.input, args.output, run_date, publish)
+        run_status_daily(spark, args.input, args.output, run_date, publish, files=args.files)
     elif args.job == "status-ingest":
         from skyledger.streaming.ingest import page_stream, run_page_ingest
 

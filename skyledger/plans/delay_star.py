@@ -21,6 +21,7 @@ from skyledger.schemas import DELAY_COLUMNS, DELAY_FACT_COLUMNS
 from skyledger.session import database, output_root
 from skyledger.sources.catalog import publish_tables, write_tables
 from skyledger.sources.delay_csv import parse_delay_csv_lines
+from skyledger.sources.files import read_csv_lines
 from skyledger.sources.snapshots import land_snapshot, read_snapshot
 from skyledger.sources.tables import read_table
 
@@ -134,10 +135,18 @@ def run_delay_daily(
     out: str,
     run_date: dt.date,
     publish: bool = True,
+    files: bool = False,
 ) -> DataFrame:
     """Whole run from a download: land the CSV lines as the day's snapshot, read
-    that day back (failing when it is absent), build and publish the star."""
-    lines = read_table(spark, lines_root, "delay_csv_lines")
+    that day back (failing when it is absent), build and publish the star.
+
+    ``lines_root`` holds the ``delay_csv_lines`` table, or with ``files`` the
+    downloaded CSV files themselves.
+    """
+    if files:
+        lines = read_csv_lines(spark, lines_root)
+    else:
+        lines = read_table(spark, lines_root, "delay_csv_lines")
     snapshot_root = f"{out}/raw/delay_csv"
     land_delay_downloads(spark, lines, snapshot_root, f"{out}/quarantine/delay_csv", run_date)
     snapshot = read_snapshot(spark, snapshot_root, run_date).select(*DELAY_COLUMNS)
