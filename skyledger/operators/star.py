@@ -26,7 +26,7 @@ from skyledger.operators.keys import dense_index
 
 # Dimensions up to this many rows are broadcast to the fact side; larger ones are
 # shuffle-joined (adaptive execution can still broadcast them from runtime sizes).
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 _FIRST = "__first"
 
 
