@@ -195,3 +195,19 @@ def test_field_inventory_matches_json_module(spark, scale):
         for r in status_pages.record_field_inventory(spark, data_dir(scale)).collect()
     }
     assert got == expected
+
+
+def test_landing_is_idempotent_and_quarantines(spark):
+    import tempfile
+
+    from skyledger.schemas import FLIGHT_STATUS, STATUS_COLUMNS
+
+    df = spark.read.parquet(f"{data_dir('odd')}/status_pages.parquet")
+    out = tempfile.mkdtemp(prefix="landing-")
+    for _ in range(2):
+        landed_path = status_pages.land_pages(df, "UTC", out)
+    landed = spark.read.schema(FLIGHT_STATUS).parquet(landed_path).select(*STATUS_COLUMNS)
+    expected = flatten_pages(df, "UTC")
+    assert landed.exceptAll(expected).count() == 0 and expected.exceptAll(landed).count() == 0
+    quarantined = {r.page_id for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert quarantined == {p["page_id"] for p in _pages("odd") if _outcome(p)[0] != "ok"}
