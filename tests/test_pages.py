@@ -7,13 +7,14 @@ import datetime as dt
 import json
 import math
 import re
+import tempfile
 from zoneinfo import ZoneInfo
 
 import pyarrow.parquet as pq
 import pytest
 
 from skyledger.plans import status_pages
-from skyledger.schemas import STATUS_RECORD_PATHS
+from skyledger.schemas import FLIGHT_STATUS, STATUS_COLUMNS, STATUS_RECORD_PATHS
 from skyledger.sources.status_json import classify_pages, flatten_pages
 from tests.conftest import data_dir
 
@@ -198,10 +199,6 @@ def test_field_inventory_matches_json_module(spark, scale):
 
 
 def test_landing_is_idempotent_and_quarantines(spark):
-    import tempfile
-
-    from skyledger.schemas import FLIGHT_STATUS, STATUS_COLUMNS
-
     df = spark.read.parquet(f"{data_dir('odd')}/status_pages.parquet")
     out = tempfile.mkdtemp(prefix="landing-")
     for _ in range(2):
