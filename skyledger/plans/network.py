@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.graph import connected_components, hop_distances, weighted_pagerank
 from skyledger.operators.records import distinct_records
+from skyledger.session import ensure_checkpoint_dir
 from skyledger.sources.tables import read_table
 
 
@@ -56,7 +57,10 @@ def _graph(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 def airport_pagerank(spark: SparkSession, root: str) -> DataFrame:
     """Airports ranked by weighted PageRank over the route network."""
     vertices, edges = _graph(spark, root)
-    ranks = weighted_pagerank(vertices, edges)
+    ensure_checkpoint_dir(spark)
+    ranks = weighted_pagerank(vertices, edges).checkpoint(eager=True)
+    vertices.unpersist()
+    edges.unpersist()
     return ranks.select(F.col("id").alias("icao"), "rank")
 
 
@@ -64,6 +68,8 @@ def route_components(spark: SparkSession, root: str) -> DataFrame:
     """Each airport's connected part of the (undirected) route network."""
     vertices, edges = _graph(spark, root)
     labels = connected_components(vertices, edges)
+    vertices.unpersist()
+    edges.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("id").alias("icao"), F.col("label").alias("component"), "component_size"
@@ -72,9 +78,11 @@ def route_components(spark: SparkSession, root: str) -> DataFrame:
 
 def hub_hop_distance(spark: SparkSession, root: str) -> DataFrame:
     """Fewest flights from the busiest departure airport to each reachable airport."""
-    _, edges = _graph(spark, root)
+    vertices, edges = _graph(spark, root)
+    vertices.unpersist()
     source = busiest_departure(edges)
     if source is None:
         return spark.createDataFrame([], "icao string, hops int")
     reached = hop_distances(edges, source)
+    edges.unpersist()
     return reached.select(F.col("id").alias("icao"), F.col("hops").cast("int"))
