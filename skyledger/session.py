@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.skyledger.outputDir"
 DATABASE_CONF = "spark.skyledger.database"
@@ -72,7 +72,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+_scratch: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint folder for one run's intermediate data."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{base}/{purpose}-{uuid.uuid4().hex}"
+    _scratch.add(path)
+    return path
+
+
+def drop_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`scratch_path` named in this process; refuse any other."""
+    if path not in _scratch:
+        raise ValueError(f"not a scratch folder of this run: {path}")
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    _scratch.discard(path)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a scratch folder and read back: computed once, and safe from lost executors."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
