@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import balanced, word_codes
+from skyledger.llm.batches import balanced, document_fold, word_codes
 from skyledger.sources.tables import read_table
 
 ORDER = 5
@@ -244,11 +244,6 @@ def language_of(text: Column | str, identifier: Broadcast) -> Column:
     return F.arrow_udf(predict, "struct<lang: string, score: double, rejected: boolean>")(text)
 
 
-def document_fold(doc_id: Column | str, folds: int) -> Column:
-    """A document's fold, 0 to ``folds`` - 1, from the checksum of its id as text."""
-    return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % folds
-
-
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; fold 0 of 5 is held out from learning."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text", "lang"])
