@@ -25,6 +25,7 @@ from skyledger.sources.tables import read_table
 
 ORDER = 5
 DISCOUNT = 0.75
+EXCESS = 0.6  # share by which a text's entropy may exceed its language's before it is rejected
 UNKNOWN = "und"
 _WORD = re.compile(r"[^\W\d_]+")
 _FACTORS = np.cumprod(np.full(ORDER, 0x9E3779B97F4A7C15, np.uint64))
@@ -157,7 +158,7 @@ class LanguageIdentifier:
         lowest = entropy[np.arange(len(texts)), best]
         behind = (entropy - lowest[:, None]) * np.sqrt(length)[:, None] / self.softness
         score = np.where(length > 0, 1 / np.exp(-behind).sum(axis=1), 0.0)
-        allowed = self.usual[best] + np.maximum(0.25 * self.usual[best], self.spread[best] / np.sqrt(np.maximum(length, 1)))
+        allowed = self.usual[best] + np.maximum(EXCESS * self.usual[best], self.spread[best] / np.sqrt(np.maximum(length, 1)))
         names = [self.models.languages[b] if n else UNKNOWN for b, n in zip(best, length, strict=True)]
         return names, score, (length == 0) | (lowest > allowed)
 

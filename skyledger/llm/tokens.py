@@ -1,8 +1,8 @@
 """Token ids and token counts of whole texts with a public tokenizer.
 
 Encoding dominates the cost, and words repeat. A text is therefore cut at safe
-boundaries, between a word and the white space after it, where no token of the
-supported tokenizers crosses; every distinct piece is encoded once for each
+boundaries, between a word and the white space or sign after it, which no token
+of the supported tokenizers crosses; every distinct piece is encoded once for each
 batch, all pieces of a batch together, and a text's tokens are those of its
 pieces. Whether a tokenizer allows the cuts is tried out when it is loaded; one
 that does not gets whole texts.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.batches import balanced
 from skyledger.sources.tables import read_table
 
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 1_500_000
 BATCH_PIECES = 20_000
 SEGMENT_CHARS = 1 << 20
 #: Cutting these must not change a tokenizer's ids, or its texts are encoded whole.
@@ -119,7 +119,8 @@ def _library(path: str) -> tuple[Callable, Callable, str, bool]:
         ends = np.cumsum(4 * np.bincount(np.array(found.word_ids, np.int64), minlength=len(pieces))).tolist()
         return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
-    return encode_texts, encode_pieces, r"\s*\S+|\s+", False
+    # A run of letters also ends where a sign follows it.
+    return encode_texts, encode_pieces, r"\s*[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\W_])|\s*\S+|\s+", False
 
 
 @lru_cache(maxsize=2)
