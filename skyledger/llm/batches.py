@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
@@ -43,3 +43,15 @@ def word_codes(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, list[b
 def document_fold(doc_id: Column | str, folds: int) -> Column:
     """A document's fold, 0 to ``folds`` - 1, from the checksum of its id as text."""
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % folds
+
+
+def hashed_sample(rows: DataFrame, group: str, ids: list[str], size: int) -> DataFrame:
+    """The same ``size`` rows of each ``group`` every time, picked by a hash of their ids and numbered in ``place``.
+
+    Of a large group only about twice as many rows, or a few more, reach the task that numbers them.
+    """
+    counts = rows.groupBy(group).agg(F.count(F.lit(1)).alias("of_group"))
+    share = F.pmod(F.xxhash64(*ids), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    some = rows.join(counts, group).where(share < F.lit(2.0 * size + 20) / F.col("of_group")).drop("of_group")
+    order = Window.partitionBy(group).orderBy(share, *ids)
+    return some.withColumn("place", F.row_number().over(order)).where(F.col("place") <= size)

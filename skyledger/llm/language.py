@@ -17,10 +17,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import balanced, document_fold, word_codes
+from skyledger.llm.batches import balanced, document_fold, hashed_sample, word_codes
 from skyledger.sources.tables import read_table
 
 ORDER = 5
@@ -164,11 +164,10 @@ class LanguageIdentifier:
 
 
 def _labelled_sample(docs: DataFrame, per_language: int) -> DataFrame:
-    """The same ``per_language`` documents of each language every time, picked by a hash of their id."""
-    spread = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = docs.where("lang is not null").select("doc_id", "lang", F.row_number().over(spread).alias("place"))
-    picked = picked.where(F.col("place") <= per_language).select("doc_id", "place").distinct()
-    return docs.where("lang is not null and text is not null").join(F.broadcast(picked), "doc_id")
+    known = docs.where("lang is not null")
+    picked = hashed_sample(known.select("doc_id", "lang"), "lang", ["doc_id"], per_language).select("doc_id", "place")
+    # The ids of a bounded sample: per_language for each language.
+    return known.where("text is not null").join(F.broadcast(picked.dropDuplicates(["doc_id"])), "doc_id")
 
 
 def fit_identifier(docs: DataFrame, per_language: int = 1000) -> LanguageIdentifier:

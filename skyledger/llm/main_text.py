@@ -17,10 +17,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import balanced
+from skyledger.llm.batches import balanced, hashed_sample
 from skyledger.sources.tables import read_table
 
 SAMPLE_PAGES = 6
@@ -249,8 +249,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Repeated rows come back repeated, other columns are left out.
     """
     pages = pages.select("page_id", "url", "html").withColumn("host", _host("url"))
-    some = Window.partitionBy("host").orderBy(F.xxhash64("page_id", "url"))
-    sample = pages.where("html is not null").withColumn("place", F.row_number().over(some)).where(F.col("place") <= SAMPLE_PAGES)
+    sample = hashed_sample(pages.where("html is not null"), "host", ["page_id", "url"], SAMPLE_PAGES)
     wrappers = sample.select("host", "html").groupBy("host").applyInArrow(_induced, "host string, wrapper string")
     return pages.join(wrappers, "host", "left").select("page_id", "url", _read(F.col("html"), F.col("wrapper")).alias("text"))
 
