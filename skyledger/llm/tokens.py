@@ -119,8 +119,8 @@ def _library(path: str) -> tuple[Callable, Callable, str, bool]:
         ends = np.cumsum(4 * np.bincount(np.array(found.word_ids, np.int64), minlength=len(pieces))).tolist()
         return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
-    # A run of letters also ends where a sign follows it.
-    return encode_texts, encode_pieces, r"\s*[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\W_])|\s*\S+|\s+", False
+    # A run of letters also ends where a plain sign follows it; an accent may still belong to the letter.
+    return encode_texts, encode_pieces, r"\s*[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[!-/:-@\[-`{-~])|\s*\S+|\s+", False
 
 
 @lru_cache(maxsize=2)
