@@ -46,7 +46,7 @@ def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
     for first in range(0, len(vectors), 512):
         scores = vectors[first : first + 512] @ vectors.T
         scores[np.arange(len(scores)), first + np.arange(len(scores))] = -np.inf
-        found.append(np.argpartition(-scores, k - 1, axis=1)[:, :k])
+        found.append(np.argpartition(-scores, k - 1, axis=1)[:, :k].copy())  # a view would keep the whole block
     return np.concatenate(found)
 
 
