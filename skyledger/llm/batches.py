@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.session import stored
+
 SLICE_BYTES = 4 << 20
 
 
@@ -50,7 +52,8 @@ def hashed_sample(rows: DataFrame, group: str, ids: list[str], size: int) -> Dat
 
     Of a large group only about twice as many rows, or a few more, reach the task that numbers them.
     """
-    counts = rows.groupBy(group).agg(F.count(F.lit(1)).alias("of_group"))
+    # Stored, the counts have a known size, so that Spark need not shuffle the rows to join them.
+    counts = stored(rows.groupBy(group).agg(F.count(F.lit(1)).alias("of_group")), "group-sizes")
     share = F.pmod(F.xxhash64(*ids), F.lit(1 << 40)) / F.lit(float(1 << 40))
     some = rows.join(counts, group).where(share < F.lit(2.0 * size + 20) / F.col("of_group")).drop("of_group")
     order = Window.partitionBy(group).orderBy(share, *ids)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import balanced, hashed_sample
+from skyledger.session import stored
 from skyledger.sources.tables import read_table
 
 SAMPLE_PAGES = 6
@@ -250,7 +251,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     pages = pages.select("page_id", "url", "html").withColumn("host", _host("url"))
     sample = hashed_sample(pages.where("html is not null"), "host", ["page_id", "url"], SAMPLE_PAGES)
-    wrappers = sample.select("host", "html").groupBy("host").applyInArrow(_induced, "host string, wrapper string")
+    wrappers = stored(
+        sample.select("host", "html").groupBy("host").applyInArrow(_induced, "host string, wrapper string"), "wrappers"
+    )
     return pages.join(wrappers, "host", "left").select("page_id", "url", _read(F.col("html"), F.col("wrapper")).alias("text"))
 
 
