@@ -24,12 +24,18 @@ def scheduled_date(text: Column) -> Column:
     2025-03-04. Null and ``''`` give null; any other text that is not a date
     fails the job (the cast is strict under ANSI mode).
     """
-    return F.substring(F.nullif(text, F.lit("")), 1, 10).cast("date")
+    day = F.substring(F.nullif(text, F.lit("")), 1, 10)
+    malformed = F.raise_error(F.concat(F.lit("not a scheduled time: "), text))
+    return F.when(day.isNull() | day.rlike(_ISO_DAY), day.cast("date")).otherwise(malformed)
 
 
 def iso_instant(text: Column) -> Column:
-    """The instant of an ISO-8601 time with a UTC offset, or null if it is not one."""
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+    """The instant of an ISO-8601 time with a UTC offset, or null if it is not one.
+
+    Seconds and their fraction may be missing, and so may the offset's colon.
+    """
+    colon = F.regexp_replace(text, r"([+-][0-9]{2})([0-9]{2})$", "$1:$2")
+    return F.try_to_timestamp(colon, F.lit("yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]XXX"))
 
 
 def local_date(instant: Column, zone: str, session_zone: str) -> Column:

@@ -1,9 +1,8 @@
 """Iterative graph algorithms over edge DataFrames.
 
-Each iteration is a DataFrame job (join + aggregate). The vertex state of each
-iteration is checkpointed reliably, so the next iteration's plan starts from
-stored data: plans stay small and a lost executor never replays the loop. The vertex table is broadcast only after its row
-count has been checked against ``BROADCAST_ROW_LIMIT``.
+Each iteration is a DataFrame job (join + aggregate) whose result is stored
+before the next one reads it: plans stay small and a lost executor never
+replays the loop. Loops run until they have converged, whatever the size.
 """
 
 from __future__ import annotations
@@ -12,13 +11,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.session import ensure_checkpoint_dir
-
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_ROW_LIMIT else df
+from skyledger.operators import components
+from skyledger.session import ensure_checkpoint_dir, scratch_path
 
 
 def _settle(df: DataFrame) -> DataFrame:
@@ -33,7 +27,6 @@ def weighted_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     relative_tolerance: float = 5e-5,
-    max_iterations: int = 1000,
     block: int = 10,
 ) -> DataFrame:
     """PageRank with edge weights: ``vertices(id)``, ``edges(src, dst, w)``.
@@ -44,10 +37,8 @@ def weighted_pagerank(
     r is the normalised solution of y = (1 - d) / N + d * P y, where P leaves
     dangling rank out; iterating y needs no global sum per step.
 
-    Transitions are hash-partitioned by destination once and kept; each step
-    broadcasts the rank vector (its size is checked first) and sums per
-    destination inside those partitions, so an iteration shuffles nothing.
-    ``block`` steps run per job. y's L1 error is at most d / (1 - d) times its
+    The rank vector is joined to the transitions at each step; adaptive execution
+    broadcasts it while it is small. ``block`` steps run per job. y's L1 error is at most d / (1 - d) times its
     last L1 move; iteration stops once that bound is ``relative_tolerance`` of
     the smallest possible rank, (1 - d) / N.
     """
@@ -55,35 +46,30 @@ def weighted_pagerank(
     n = vertices.count()
     if n == 0:
         return vertices.select(F.col("id"), F.lit(None).cast("double").alias("rank"))
-    if n > BROADCAST_ROW_LIMIT:
-        raise ValueError(f"{n} vertices exceed the broadcast limit of the rank vector")
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     # A zero-weight self step per vertex makes every vertex a destination.
     steps = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).unionByName(
         vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("p"))
     )
-    parts = max(1, min(spark.sparkContext.defaultParallelism, steps.count() // 50_000 + 1))
-    transitions = _settle(steps.repartition(parts, "dst"))
+    transitions = _settle(steps.repartition("src"))
     teleport = F.lit((1.0 - damping) / n)
     tolerance = relative_tolerance * (1.0 - damping) ** 2 / (2.0 * damping * n)
 
     def step(ranks: DataFrame, keep_previous: bool) -> DataFrame:
-        spread = F.broadcast(ranks.select(F.col("id").alias("src"), F.col("rank").alias("r")))
+        spread = ranks.select(F.col("id").alias("src"), F.col("rank").alias("r"))
         summed = transitions.join(spread, "src").groupBy("dst").agg(
             (teleport + F.lit(damping) * F.sum(F.col("p") * F.col("r"))).alias("rank")
         ).withColumnRenamed("dst", "id")
         if not keep_previous:
             return summed
-        previous = F.broadcast(ranks.select("id", F.col("rank").alias("previous")))
+        previous = ranks.select("id", F.col("rank").alias("previous"))
         return summed.join(previous, "id")
 
     ranks = _settle(vertices.select("id", F.lit(1.0 / n).alias("rank")))
-    done = 0
-    while done < max_iterations:
+    while True:
         current = ranks
         for i in range(block):
             current = step(current.select("id", "rank"), keep_previous=i == block - 1)
-        done += block
         ranks = _settle(current)
         moved = ranks.select(F.sum(F.abs(F.col("rank") - F.col("previous")))).first()[0]
         if moved is None or moved <= tolerance:
@@ -92,58 +78,29 @@ def weighted_pagerank(
     return ranks.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
-    """Label each vertex with the smallest vertex id of its undirected component.
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label each vertex with the smallest vertex id of its undirected component."""
+    found = components.connected_components(edges)
+    return vertices.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("label"))
 
-    Labels spread one hop per iteration (min-label propagation), so the loop
-    runs about as many times as the graph's diameter.
-    """
-    n = vertices.count()
-    undirected = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    labels = _settle(vertices.select("id", F.col("id").alias("label")))
-    for _ in range(max_iterations):
-        neighbour_min = (
-            undirected.join(_maybe_broadcast(labels, n).select(F.col("id").alias("src"), "label"), "src")
-            .groupBy("dst").agg(F.min("label").alias("m"))
-        )
-        updated = labels.join(neighbour_min.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label")
-        )
-        updated = _settle(updated)
-        changed = (
-            updated.alias("a").join(_maybe_broadcast(labels, n).alias("b"), "id")
-            .where(F.col("a.label") != F.col("b.label")).limit(1).count()
-        )
-        labels = updated
-        if changed == 0:
-            break
-    undirected.unpersist()
-    return labels
 
+def hop_distances(edges: DataFrame, source: str) -> DataFrame:
+    """Fewest directed edges from ``source`` to each reachable vertex (breadth first).
 
-def hop_distances(edges: DataFrame, source: str, max_iterations: int = 10_000) -> DataFrame:
-    """Fewest directed edges from ``source`` to each reachable vertex (breadth first)."""
+    Each hop adds only its new vertices to the stored result.
+    """
     spark = edges.sparkSession
     links = edges.select("src", "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    reached = _settle(spark.createDataFrame([(source, 0)], "id string, hops int"))
-    frontier = reached
-    for hops in range(1, max_iterations + 1):
-        step = (
-            links.join(frontier.select(F.col("id").alias("src")), "src")
-            .select(F.col("dst").alias("id")).distinct()
-            .join(reached.select("id"), "id", "left_anti")
-            .select("id", F.lit(hops).alias("hops"))
-        )
-        step = _settle(step)
-        if step.limit(1).count() == 0:
+    folder = scratch_path(spark, "hops")
+    frontier = spark.createDataFrame([(source,)], "id string")
+    hops = 0
+    while True:
+        frontier.write.parquet(f"{folder}/hops={hops}")
+        reached = spark.read.schema("id string, hops int").parquet(folder)
+        latest = reached.where(F.col("hops") == hops).select(F.col("id").alias("src"))
+        if latest.isEmpty():
             break
-        reached = _settle(reached.unionByName(step))
-        frontier = step
+        frontier = links.join(latest, "src").select(F.col("dst").alias("id")).distinct().join(reached.select("id"), "id", "left_anti")
+        hops += 1
     links.unpersist()
     return reached
