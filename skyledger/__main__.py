@@ -27,7 +27,7 @@ def main(argv: list[str] | None = None) -> None:
                         help="poll or download day, YYYY-MM-DD (default: today in America/Denver)")
     parser.add_argument("--no-publish", action="store_true", help="write Parquet only")
     parser.add_argument("--files", action="store_true",
-                        help="daily runs: the input folder holds downloaded CSV files or saved JSON responses")
+                        help="daily runs and status-ingest: the input folder holds downloaded CSV files or saved JSON responses")
     parser.add_argument("--master", default=None, help="Spark master for a local run")
     args = parser.parse_args(argv)
 
@@ -53,9 +53,10 @@ def main(argv: list[str] | None = None) -> None:
 
         run_status_daily(spark, args.input, args.output, run_date, publish, files=args.files)
     elif args.job == "status-ingest":
-        from skyledger.streaming.ingest import page_stream, run_page_ingest
+        from skyledger.streaming.ingest import page_stream, response_stream, run_page_ingest
 
-        for query in run_page_ingest(spark, page_stream(spark, args.input), args.output):
+        pages = (response_stream if args.files else page_stream)(spark, args.input)
+        for query in run_page_ingest(spark, pages, args.output):
             query.awaitTermination()
     elif args.job == "publish":
         from skyledger.plans.publish import build_and_publish

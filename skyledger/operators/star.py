@@ -24,9 +24,6 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.keys import dense_index
 
-# Dimensions up to this many rows are broadcast to the fact side; larger ones are
-# shuffle-joined (adaptive execution can still broadcast them from runtime sizes).
-BROADCAST_ROW_LIMIT = 1_000_000
 _FIRST = "__first"
 
 
@@ -55,23 +52,32 @@ def build_dimension(rows: DataFrame, dim: Dimension, position: Sequence[str] = (
     raise ValueError(f"{dim.name}: unknown key order {dim.order!r}")
 
 
-def attach_key(
-    rows: DataFrame,
-    dim_table: DataFrame,
-    dim: Dimension,
-    dim_rows: int | None = None,
+def extend_dimension(
+    stored: DataFrame, rows: DataFrame, dim: Dimension, position: Sequence[str] = ()
 ) -> DataFrame:
+    """The members among ``rows`` that ``stored`` lacks, keyed on from its greatest key.
+
+    Stored members keep their keys, so append these to them. New members are
+    numbered in the dimension's own order; without any, the result is empty.
+    """
+    known = stored.select(*[F.col(c).alias(f"__s_{c}") for c in dim.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"__s_{c}")) for c in dim.columns]
+    unseen = rows.join(known, same, "left_anti")
+    if dim.key is None:
+        return unseen.select(*dim.columns).distinct()
+    last = stored.agg(F.max(dim.key)).first()[0] or 0
+    return build_dimension(unseen, dim, position).withColumn(dim.key, F.col(dim.key) + F.lit(last))
+
+
+def attach_key(rows: DataFrame, dim_table: DataFrame, dim: Dimension) -> DataFrame:
     """Inner-join ``rows`` to a dimension on its member columns, adding its key.
 
     With ``null_safe`` the join matches null to null (still a hash join on the
-    planner's side). ``dim_rows`` is the dimension's known row count; when it is
-    within ``BROADCAST_ROW_LIMIT`` the dimension is broadcast.
+    planner's side). Spark broadcasts a dimension whose files are small.
     """
     prefix = "__d_"
     keep = list(dim.columns) + ([dim.key] if dim.key else [])
     right = dim_table.select(*[F.col(c).alias(prefix + c) for c in keep])
-    if dim_rows is not None and dim_rows <= BROADCAST_ROW_LIMIT:
-        right = F.broadcast(right)
     conds = [
         (rows[c].eqNullSafe(right[prefix + c]) if dim.null_safe else rows[c] == right[prefix + c])
         for c in dim.columns

@@ -19,7 +19,7 @@ from skyledger.operators.cleaning import clean_delay_causes, in_delay_star
 from skyledger.operators.star import Dimension, attach_key, build_dimension
 from skyledger.schemas import DELAY_COLUMNS, DELAY_FACT_COLUMNS
 from skyledger.session import database, output_root
-from skyledger.sources.catalog import publish_tables, write_tables
+from skyledger.sources.catalog import publish_tables, run_folder, write_tables
 from skyledger.sources.delay_csv import parse_delay_csv_lines
 from skyledger.sources.files import read_csv_lines
 from skyledger.sources.snapshots import land_snapshot, read_snapshot
@@ -34,16 +34,15 @@ DELAY_DIMENSIONS = (DIM_TIME, DIM_CARRIER, DIM_AIRPORT, DIM_STATE, DIM_CITY)
 DELAY_FACT_TABLE = "flight_fact_tab"
 
 
-def delay_fact(clean: DataFrame, dims: dict[str, DataFrame], sizes: dict[str, int] | None = None) -> DataFrame:
+def delay_fact(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Join cleaned rows to the five dimensions and keep the 28 fact columns.
 
     Keys are attached by SQL equality on the natural key (a null never
     matches); state and city act as membership (semi) joins.
     """
-    sizes = sizes or {}
     rows = clean
     for dim in DELAY_DIMENSIONS:
-        rows = attach_key(rows, dims[dim.name], dim, sizes.get(dim.name))
+        rows = attach_key(rows, dims[dim.name], dim)
     return rows.select(*DELAY_FACT_COLUMNS)
 
 
@@ -90,8 +89,7 @@ def write_delay_star(spark: SparkSession, raw: DataFrame, out: str) -> StarOutpu
     try:
         dim_paths = write_tables(delay_dimensions(clean), out)
         written = {name: spark.read.parquet(path) for name, path in dim_paths.items()}
-        sizes = {name: df.count() for name, df in written.items()}
-        fact_paths = write_tables({DELAY_FACT_TABLE: delay_fact(clean, written, sizes)}, out)
+        fact_paths = write_tables({DELAY_FACT_TABLE: delay_fact(clean, written)}, out)
     finally:
         clean.unpersist()
     return StarOutput(paths={**dim_paths, **fact_paths}, fact_name=DELAY_FACT_TABLE)
@@ -106,12 +104,12 @@ def run_delay_star(
 ) -> DataFrame:
     """Whole delay-cause job over the landed history at ``input_root``.
 
-    Writes the six tables under ``out`` and publishes them in the session's
-    database; returns the written fact. ``run_date`` is recorded in the log of
-    the run only: the landed history is read whole.
+    Writes the six tables to a new folder under ``out``, named for ``run_date``,
+    and publishes them in the session's database; returns the written fact. The
+    landed history is read whole.
     """
     raw = read_table(spark, input_root, "delay_stats")
-    star = write_delay_star(spark, raw, out)
+    star = write_delay_star(spark, raw, run_folder(out, run_date))
     if publish:
         publish_tables(spark, star.publish_order(), database(spark))
     return spark.read.parquet(star.paths[DELAY_FACT_TABLE])
@@ -150,7 +148,7 @@ def run_delay_daily(
     snapshot_root = f"{out}/raw/delay_csv"
     land_delay_downloads(spark, lines, snapshot_root, f"{out}/quarantine/delay_csv", run_date)
     snapshot = read_snapshot(spark, snapshot_root, run_date).select(*DELAY_COLUMNS)
-    star = write_delay_star(spark, snapshot, f"{out}/star")
+    star = write_delay_star(spark, snapshot, run_folder(f"{out}/star", run_date))
     if publish:
         publish_tables(spark, star.publish_order(), database(spark))
     return spark.read.parquet(star.paths[DELAY_FACT_TABLE])

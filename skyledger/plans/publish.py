@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.plans.delay_star import write_delay_star
 from skyledger.plans.status_star import publishable, write_status_star
 from skyledger.session import database, output_root
-from skyledger.sources.catalog import publish_tables
+from skyledger.sources.catalog import publish_tables, run_folder
 from skyledger.sources.tables import read_table
 
 
 def build_and_publish(spark: SparkSession, root: str, out: str, db: str) -> list[tuple[str, int | None]]:
-    """Write both stars under ``out``, then publish their eleven tables in ``db``.
+    """Write both stars to a new folder under ``out``, then publish their eleven tables in ``db``.
 
     Every Parquet write finishes before the first table is published;
     dimensions are published before their fact, and the cleaned status rows
     (rawdata_tab) are written but not published.
     """
+    out = run_folder(out)
     delay = write_delay_star(spark, read_table(spark, root, "delay_stats"), f"{out}/delay_star")
     status_paths = write_status_star(spark, read_table(spark, root, "flight_status"), f"{out}/status_star")
     return publish_tables(spark, delay.publish_order() + publishable(status_paths), db, count_rows=True)

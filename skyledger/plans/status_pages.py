@@ -14,6 +14,7 @@ from skyledger.sources.status_json import (
     flatten_pages,
     json_kind,
     page_records,
+    poll_day,
     record_checks,
     unusable_pages,
     with_parsed_body,
@@ -97,13 +98,17 @@ def status_page_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def land_pages(pages: DataFrame, session_zone: str, out: str) -> str:
     """Land the records of usable pages under ``out/flight_status`` by poll day and
-    the unusable pages under ``out/quarantine``; each body is parsed once."""
+    the unusable pages under ``out/quarantine``, by poll day too.
+
+    Each body is parsed once, and only the days of ``pages`` are replaced.
+    """
     parsed = with_parsed_body(pages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         landed = f"{out}/flight_status"
-        rows = flatten_pages(parsed, session_zone, parsed=True)
-        land_snapshot(rows, landed, cluster_by=("page_id", "pos"))
-        unusable_pages(parsed, parsed=True).write.mode("overwrite").parquet(f"{out}/quarantine")
+        day = poll_day(session_zone).alias("run_date")
+        days = pages.select(day)
+        land_snapshot(flatten_pages(parsed, session_zone, parsed=True), landed, days=days)
+        land_snapshot(unusable_pages(parsed, parsed=True, keep=(day,)), f"{out}/quarantine", days=days)
     finally:
         parsed.unpersist()
     return landed
@@ -111,9 +116,12 @@ def land_pages(pages: DataFrame, session_zone: str, out: str) -> str:
 
 def status_page_landing(spark: SparkSession, root: str) -> DataFrame:
     """Flatten usable pages and land them by poll day; quarantine the others.
-    Returns the landed rows."""
-    landed = land_pages(_pages(spark, root), _zone(spark), f"{output_root(spark)}/status_landing")
-    return spark.read.schema(FLIGHT_STATUS).parquet(landed).select(*STATUS_COLUMNS)
+    Returns the landed rows of the pages' days."""
+    pages = _pages(spark, root)
+    landed = land_pages(pages, _zone(spark), f"{output_root(spark)}/status_landing")
+    days = read_table(spark, root, "status_pages", ["fetched_at"]).select(poll_day(_zone(spark)).alias("run_date"))
+    rows = spark.read.schema(FLIGHT_STATUS).parquet(landed)
+    return rows.join(days.distinct(), "run_date", "left_semi").select(*STATUS_COLUMNS)
 
 
 def status_record_quarantine(spark: SparkSession, root: str) -> DataFrame:
