@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.plans.delay_star import write_delay_star
-from skyledger.plans.status_star import publishable, write_status_star
+from skyledger.plans.delay_star import DELAY_DIMENSIONS, DELAY_FACT_TABLE, write_delay_star
+from skyledger.plans.status_star import STATUS_DIMENSIONS, STATUS_FACT_TABLE, publishable, write_status_star
 from skyledger.session import database, output_root
 from skyledger.sources.catalog import publish_tables, run_folder
 from skyledger.sources.tables import read_table
@@ -28,3 +31,34 @@ def publish_star_tables(spark: SparkSession, root: str) -> DataFrame:
     """Build and publish both stars; one row per published table with its row count."""
     published = build_and_publish(spark, root, f"{output_root(spark)}/published", database(spark))
     return spark.createDataFrame(published, "table_name string, row_count bigint")
+
+
+def star_links(spark: SparkSession, db: str) -> DataFrame:
+    """Check the published tables as readers see them: one row per fact and dimension.
+
+    ``orphan_rows`` are fact rows without a member, ``repeated_keys`` values that
+    several members hold, and ``unused_members`` those no fact row points at.
+    Both sides are counted per value before they meet, so a value that most fact
+    rows share costs one row.
+    """
+    links = [(DELAY_FACT_TABLE, dim.name, dim.key or dim.columns[0]) for dim in DELAY_DIMENSIONS]
+    links += [(STATUS_FACT_TABLE, dim.name, dim.key) for dim in STATUS_DIMENSIONS]
+    checks = []
+    for fact, dimension, key in links:
+        held = spark.table(f"`{db}`.`{fact}`").groupBy(key).agg(F.count(F.lit(1)).alias("facts"))
+        members = spark.table(f"`{db}`.`{dimension}`").groupBy(key).agg(F.count(F.lit(1)).alias("members"))
+        facts, found = F.coalesce("facts", F.lit(0)), F.coalesce("members", F.lit(0))
+        checks.append(held.join(members, key, "full_outer").agg(
+            F.coalesce(F.sum(facts), F.lit(0)).alias("fact_rows"),
+            F.coalesce(F.sum(F.when(found == 0, facts)), F.lit(0)).alias("orphan_rows"),
+            F.count_if(F.col(key).isNotNull() & (found > 1)).alias("repeated_keys"),
+            F.coalesce(F.sum(F.when(facts == 0, found)), F.lit(0)).alias("unused_members"),
+        ).select(F.lit(fact).alias("fact_table"), F.lit(dimension).alias("dimension_table"),
+                 F.lit(key).alias("key_column"), "fact_rows", "orphan_rows", "repeated_keys", "unused_members"))
+    return reduce(DataFrame.unionByName, checks)
+
+
+def published_star_check(spark: SparkSession, root: str) -> DataFrame:
+    """Publish both stars of ``root``, then check that every fact row finds its members."""
+    publish_star_tables(spark, root)
+    return star_links(spark, database(spark))
