@@ -27,6 +27,7 @@ ORDER = 5
 DISCOUNT = 0.75
 EXCESS = 0.6  # share by which a text's entropy may exceed its language's before it is rejected
 UNKNOWN = "und"
+WORD_BLOCK = 20_000  # distinct words scored at once, which bounds the memory for their characters
 _WORD = re.compile(r"[^\W\d_]+")
 _FACTORS = np.cumprod(np.full(ORDER, 0x9E3779B97F4A7C15, np.uint64))
 
@@ -131,7 +132,8 @@ def text_entropies(models: CharacterModels, texts: list[str]) -> tuple[np.ndarra
     codes, counts, words = word_codes([_WORD.findall(t.lower()) for t in texts])
     total, length = np.zeros((len(texts), len(models.languages))), np.zeros(len(texts))
     if words and models.languages:
-        by_word, chars = models.word_scores(words)
+        blocks = [models.word_scores(words[i : i + WORD_BLOCK]) for i in range(0, len(words), WORD_BLOCK)]
+        by_word, chars = (np.concatenate(part) for part in zip(*blocks, strict=True))
         some = np.flatnonzero(counts)
         first = np.concatenate([[0], np.cumsum(counts[some])[:-1]])
         total[some] = np.add.reduceat(by_word[codes], first, axis=0)
