@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import FLIGHT_STATUS, STATUS_COLUMNS
-from skyledger.session import output_root
+from skyledger.session import output_root, stored
 from skyledger.sources.snapshots import land_snapshot
 from skyledger.sources.status_json import (
     classify_pages,
@@ -53,34 +55,32 @@ def field_inventory(pages: DataFrame, session_zone: str) -> DataFrame:
     """Paths of members present in records (through nested objects, not arrays),
     with the records holding them, non-null ones and the JSON types seen."""
     spark = pages.sparkSession
-    # Parsed once and kept: each level below reads the stored records.
-    frontier = page_records(pages, session_zone).select(
-        F.lit("").alias("prefix"), F.col("record").alias("node")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    kept = [frontier]
+    frontier = page_records(pages, session_zone).select(F.lit("").alias("prefix"), F.col("record").alias("node"))
     levels: list[DataFrame] = []
+    outer = None
+    # The nesting depth of the records bounds this loop (a few levels).
     while True:
         members = spark.sql(
             "SELECT concat(f.prefix, e.key) AS path, e.value AS value "
             "FROM {frontier} AS f, LATERAL variant_explode(f.node) AS e",
             frontier=frontier,
         ).withColumn("kind", json_kind(F.col("value")))
-        levels.append(members.select("path", "kind"))
-        nested = members.where(F.col("kind") == "object").select(
-            F.concat(F.col("path"), F.lit(".")).alias("prefix"), F.col("value").alias("node")
+        # Taken apart once: the counts and the next level both read the kept members.
+        members = members.select(
+            "path", "kind", F.when(F.col("kind") == "object", F.col("value")).alias("node")
         ).persist(StorageLevel.MEMORY_AND_DISK)
-        kept.append(nested)
-        # The nesting depth of the records bounds this loop (a few levels).
-        if nested.limit(1).count() == 0:
+        levels.append(stored(members.groupBy("path", "kind").agg(F.count(F.lit(1)).alias("records")), "field-counts"))
+        if outer:
+            outer.unpersist()
+        outer = members
+        if levels[-1].where("kind = 'object'").isEmpty():
             break
-        frontier = nested
-    found = levels[0]
-    for level in levels[1:]:
-        found = found.unionByName(level)
+        frontier = members.where("kind = 'object'").select(F.concat("path", F.lit(".")).alias("prefix"), "node")
+    outer.unpersist()
     # A path occurs at most once per record, so counting rows counts records.
-    return found.groupBy("path").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("kind") != "null").alias("non_null"),
+    return reduce(DataFrame.unionByName, levels).groupBy("path").agg(
+        F.sum("records").alias("records"),
+        F.sum(F.when(F.col("kind") != "null", F.col("records")).otherwise(0)).alias("non_null"),
         F.array_sort(F.collect_set("kind")).alias("json_types"),
     )
 
