@@ -1,15 +1,14 @@
 """Scoring texts with an n-gram model by deleted interpolation.
 
-A word's probability mixes three estimates: how often it follows its context,
-how often it occurs at all, and a share for words never seen. The weights depend
-on how frequent the context is; expectation-maximisation learns them on counts
-held out from the estimates. Contexts are the frequent words, each on its own,
-and all other words together.
-
-Counts and scores cover the whole corpus without a table that must fit one
-machine. Frequent words, at most FREQUENT of them by their share, are scored
-where the text is. Occurrences of all others travel once, packed into blocks, to
-the bucket of their word, and only sums for each document travel back.
+A word's probability mixes three estimates: how often it follows the word before
+it, how often it occurs at all, and a share for words never seen. The weights
+depend on how frequent the word before it is; expectation-maximisation learns
+them on counts held out from the estimates.
+
+Every word and every pair of words is counted, without a table that must fit one
+machine. Texts are taken in blocks. A block sends each of its distinct words and
+pairs once, as a hash with its count, to the bucket of that hash; the bucket adds
+up all blocks and sends the totals back.
 """
 
 from __future__ import annotations
@@ -29,56 +28,43 @@ from skyledger.llm.batches import balanced, document_fold, utf8, word_codes
 from skyledger.session import stored
 from skyledger.sources.tables import read_table
 
-FREQUENT = 2000
 FOLDS = 10
 HELD_OUT, DELETED = 0, 1  # folds kept from learning, and from the estimates while weights are learned
-BUCKET_TOKENS = 4_000_000
+BUCKET_BYTES = 16 << 20  # of text for each bucket
 SLICE_BYTES = 8 << 20
 _SCALE = 4  # steps of a factor of two in the histograms that the weights are learned from
 
-_BLOCK = "block long, bucket int, tokens binary, sizes binary, docs binary, contexts binary, folds binary, own binary"
-_SUMS = "block long, docs binary, base binary, score binary, known binary, own binary"
-_OWN = np.dtype([("doc_id", "i8"), ("null", "?"), ("held_out", "?"), ("n", "i8"), ("known", "i8"), ("base", "f8"), ("score", "f8")])
+_SENT = "block long, bucket int, words binary, word_counts binary, pair_counts binary, texts binary, codes binary"
+_BLOCK = f"{_SENT}, pairs binary"
+_SEEN = "kept long, n long, distinct_kept long, distinct long"
+_TOTALS = f"{_SENT}, {_SEEN}"
+_COUNTED = f"texts binary, word binary, pair binary, evidence array<struct<level: long, pair: long, word: long, n: long>>, {_SEEN}"
+_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+_TEXT = np.dtype([("doc_id", "i8"), ("null", "?"), ("fold", "u1"), ("n", "i8")])
 
 
 @dataclass
 class Model:
-    """What every task needs: totals, the frequent words with their pair counts, and the weights.
+    """What every task needs: totals of the corpus, and the weights by the context's level.
 
-    Counts have two rows: estimates without the deleted fold, and with it.
+    Totals have two entries: without the deleted fold, and with it.
     """
 
-    tokens: np.ndarray  # sorted hashes of the frequent words
-    counts: np.ndarray  # occurrences of each context; all other words are the last
     total: np.ndarray
     distinct: np.ndarray
-    pairs: np.ndarray = field(default_factory=lambda: np.zeros((2, 1, 0)))  # context by frequent word
     weights: np.ndarray = field(default_factory=lambda: np.full((64, 3), 1 / 3))
 
-    def classes(self, tokens: np.ndarray) -> np.ndarray:
-        """Place of each token among the contexts."""
-        at = np.searchsorted(self.tokens, tokens)
-        near = np.minimum(at, max(0, len(self.tokens) - 1))
-        known = self.tokens[near] == tokens if len(self.tokens) else np.zeros(len(tokens), bool)
-        return np.where(known, at, len(self.tokens)).astype(np.int64)
-
-    def levels(self, contexts: np.ndarray) -> np.ndarray:
-        """Frequency bucket of each context; the words without a context of their own are one bucket."""
-        return np.where(contexts == len(self.tokens), 63, np.log2(np.maximum(self.counts[1][contexts], 1)).astype(np.int64))
-
-    def estimates(self, pair: np.ndarray, word: np.ndarray, contexts: np.ndarray, row: int) -> np.ndarray:
-        """The three estimates of each word, from its counts after the context and at all."""
-        return np.stack([
-            pair / np.maximum(self.counts[row][contexts], 1),
-            word / max(self.total[row], 1),
-            np.full(len(word), 1 / (self.distinct[row] + 1)),
-        ], axis=1)
-
-    def scores(self, pair: np.ndarray, word: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def scores(self, pair: np.ndarray, word: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(additively smoothed word log-probability, mixed log-probability), both to base 10."""
         base = np.log10((word + 0.1) / (self.total[1] + 0.1 * (self.distinct[1] + 1)))
-        mixed = (self.weights[self.levels(contexts)] * self.estimates(pair, word, contexts, 1)).sum(axis=1)
-        return base, np.log10(mixed)
+        weights = self.weights[levels(context)]
+        mixed = weights[:, 0] * pair / np.maximum(context, 1) + weights[:, 1] * word / max(self.total[1], 1)
+        return base, np.log10(mixed + weights[:, 2] / (self.distinct[1] + 1))
+
+
+def levels(counts: np.ndarray) -> np.ndarray:
+    """Frequency bucket of contexts: 0 for those never seen, then one for each doubling."""
+    return np.frexp(counts.astype(float))[1]
 
 
 @dataclass(frozen=True)
@@ -97,127 +83,132 @@ def occurrences(texts: list[bytes]) -> Occurrences:
     return Occurrences(hashes, codes, np.repeat(np.arange(len(texts)), counts))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in balanced(batch, "text", SLICE_BYTES):
-            seen, folds = occurrences(utf8(part["text"])), part["fold"].to_numpy()
-            of = folds[seen.text]
-            n = [np.bincount(seen.codes[of == DELETED], minlength=len(seen.distinct)),
-                 np.bincount(seen.codes[of != HELD_OUT], minlength=len(seen.distinct))]
-            some = n[1] > 0
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x[some]) for x in (seen.distinct.view(np.int64), n[1] - n[0], n[1])], ["token", "kept", "n"]
-            )
+def _packed(values: np.ndarray) -> bytes:
+    """An array's bytes, compressed by their place in the number, after its length."""
+    places = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(places, "zstd", asbytes=True)
 
 
-def _count_pairs(model: Broadcast):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size = len(model.value.tokens) + 1
-            total = np.zeros((2, size * size), np.int64)
-            for part in balanced(batch, "text", SLICE_BYTES):
-                seen = occurrences(utf8(part["text"]))
-                word = model.value.classes(seen.distinct)[seen.codes]
-                # The token before a text's first is the end of another text.
-                pair, fold = np.roll(word, 1) * size + word, part["fold"].to_numpy()[seen.text]
-                total[1] += np.bincount(pair[fold != HELD_OUT], minlength=size * size)
-                total[0] += np.bincount(pair[(fold != HELD_OUT) & (fold != DELETED)], minlength=size * size)
-            some = np.flatnonzero(total[1])
-            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[0][some]), pa.array(total[1][some])], ["pair", "kept", "n"])
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    n, size = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    places = np.frombuffer(pa.decompress(data[8:], n * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(places.reshape(size, n).T).view(kind).reshape(n)
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted hashes as steps from one to the next."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
+
+
+def _pairs(tokens: np.ndarray) -> np.ndarray:
+    """A hash of each token with the one before it; before a text's first is the end of another text."""
+    x = np.roll(tokens, 1) * np.uint64(0x9E3779B97F4A7C15) + tokens
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return x ^ (x >> np.uint64(31))
+
 
-    return count
+def _table(rows: list[tuple], schema: str) -> pa.Table:
+    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    fields = [x.split() for x in schema.split(", ")]
+    columns = zip(*rows, strict=True) if rows else [[]] * len(fields)
+    return pa.table({name: pa.array(c, kinds[kind]) for c, (name, kind) in zip(columns, fields, strict=True)})
 
 
-def _blocks(model: Broadcast, buckets: int, score: bool):
-    """Pack each batch's occurrences of other than frequent words, a row for each bucket."""
+def _blocks(buckets: int):
+    """Pack each block's distinct words and pairs with their counts, a row for each bucket of hashes."""
+    starts = np.array([i * 2**64 // buckets for i in range(buckets)], np.uint64)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in balanced(batch, "text", SLICE_BYTES):
-                m, block = model.value, block + 1
-                seen, folds = occurrences(utf8(part["text"])), part["fold"].to_numpy().astype(np.uint8)
-                classes = m.classes(seen.distinct)
-                word = classes[seen.codes]
-                context = np.roll(word, 1)
-                often = word < len(m.tokens)
+                block += 1
+                seen = occurrences(utf8(part["text"]))
+                texts = np.zeros(part.num_rows, _TEXT)
+                ids = part["doc_id"]
+                texts["doc_id"], texts["null"] = ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False)
+                texts["fold"], texts["n"] = part["fold"].to_numpy(), np.bincount(seen.text, minlength=part.num_rows)
+                order = np.argsort(seen.distinct)
+                words, place = seen.distinct[order], np.empty(len(order), np.uint32)
+                place[order] = np.arange(len(order))
+                codes = place[seen.codes]
+                pairs, pair = np.unique(_pairs(words[codes]), return_inverse=True)
+                fold = texts["fold"][seen.text]
+                learned = (fold != HELD_OUT) & (fold != DELETED), fold != HELD_OUT
+                word_counts, pair_counts = (
+                    np.stack([np.bincount(x[some], minlength=len(keys)) for some in learned], axis=1).astype(np.uint32)
+                    for x, keys in ((codes, words), (pair, pairs))
+                )
+                w, p = (np.append(np.searchsorted(keys, starts), len(keys)) for keys in (words, pairs))
                 rows = []
-                if score:
-                    rows.append((block, int(block % buckets), *[b""] * 5, _own(m, part, seen.text, word, context, often)))
-                wanted = ~often if score else ~often & (folds[seen.text] != HELD_OUT)
-                order = np.flatnonzero(wanted)
-                bucket = (seen.distinct % np.uint64(buckets)).astype(np.int64)
-                rank = np.empty(len(bucket), np.int64)
-                rank[np.lexsort((seen.distinct, bucket))] = np.arange(len(bucket))
-                order = order[np.argsort(rank[seen.codes[order]], kind="stable")]
-                edges = np.searchsorted(bucket[seen.codes[order]], np.arange(buckets + 1))
-                for b, (i, j) in enumerate(zip(edges, edges[1:])):
-                    if i < j:
-                        codes, text = seen.codes[order[i:j]], seen.text[order[i:j]]
-                        first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
-                        rows.append((block, b, *(x.tobytes() for x in (
-                            seen.distinct[codes[first]], np.diff(np.append(first, len(codes))).astype(np.uint32),
-                            text.astype(np.uint32), context[order[i:j]].astype(np.uint16), folds[text],
-                        )), b""))
-                names = [x.split()[0] for x in _BLOCK.split(", ")]
-                kinds = [pa.int64(), pa.int32(), *[pa.binary()] * 6]
-                columns = zip(*rows, strict=True) if rows else [[]] * 8
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+                for b in range(buckets):
+                    home = b == block % buckets  # what is known of the texts travels with one of the rows
+                    i, j, k, m = w[b], w[b + 1], p[b], p[b + 1]
+                    if home or i < j or k < m:
+                        rows.append((
+                            block, b, _packed_keys(words[i:j]), _packed(word_counts[i:j].ravel()), _packed(pair_counts[k:m].ravel()),
+                            texts.tobytes() if home else b"", _packed(codes) if home else b"", _packed_keys(pairs[k:m]),
+                        ))
+                yield from _table(rows, _BLOCK).to_batches()
 
     return pack
 
 
-def _own(m: Model, part: pa.RecordBatch, text: np.ndarray, word: np.ndarray, context: np.ndarray, often: np.ndarray) -> bytes:
-    """Sums over each text's frequent words, and what else is known of the text itself."""
-    own = np.zeros(part.num_rows, _OWN)
-    ids = part["doc_id"]
-    own["doc_id"], own["null"] = ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False)
-    own["held_out"] = part["fold"].to_numpy() == HELD_OUT
-    own["n"] = np.bincount(text, minlength=part.num_rows)
-    w, c = word[often], context[often]
-    base, score = m.scores(m.pairs[1][c, w], m.counts[1][w], c)
-    for name, values in (("base", base), ("score", score), ("known", np.ones(len(w)))):
-        own[name] = np.bincount(text[often], values, minlength=part.num_rows)
-    return own.tobytes()
-
-
-def _bucket(table: pa.Table) -> tuple[np.ndarray, ...]:
-    """A bucket's occurrences from all blocks: (block row, text, context, fold, code of the word)."""
-    sizes = [np.frombuffer(x, np.uint32) for x in table["sizes"].to_pylist()]
-    tokens = np.concatenate([np.frombuffer(x, np.uint64) for x in table["tokens"].to_pylist()])
-    _, codes = np.unique(tokens, return_inverse=True)
-    code = np.repeat(codes, np.concatenate(sizes))
-    of = np.repeat(np.arange(len(sizes)), [int(s.sum()) for s in sizes])
-    text, context, fold = (
-        np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        for name, kind in (("docs", np.uint32), ("contexts", np.uint16), ("folds", np.uint8))
-    )
-    return of, text, context.astype(np.int64), fold, code
+def _summed(keys: list[np.ndarray], counts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
+    """Totals over all blocks for the keys of each, and for each distinct key."""
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    own = np.concatenate([_unpacked(c, np.uint32) for c in counts]).reshape(-1, 2)
+    totals = np.stack([np.bincount(at, own[:, i], minlength=len(distinct)) for i in (0, 1)], axis=1).astype(np.int64)
+    edges = np.cumsum([0, *map(len, keys)])
+    return [_packed(totals[at[i:j]].ravel()) for i, j in zip(edges, edges[1:])], totals
+
 
+def _bucket_totals(table: pa.Table) -> pa.Table:
+    """Each block's counts replaced by those of the whole corpus; the first row tells what the bucket holds."""
+    columns = table.to_pydict()
+    columns["word_counts"], words = _summed([_keys(x) for x in columns["words"]], columns["word_counts"])
+    columns["pair_counts"], _ = _summed([_keys(x) for x in columns.pop("pairs")], columns["pair_counts"])
+    for name, value in zip(("kept", "n", "distinct_kept", "distinct"), [*words.sum(axis=0), *(words > 0).sum(axis=0)], strict=True):
+        columns[name] = [int(value)] + [0] * (table.num_rows - 1)
+    return _table(list(zip(*columns.values(), strict=True)), _TOTALS)
 
-def _counts_in(chosen: np.ndarray, code: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every occurrence, how many chosen ones have its word after its context, and its word at all."""
-    _, pair = np.unique(code * (FREQUENT + 1) + context, return_inverse=True)
-    return tuple(np.bincount(x[chosen], minlength=int(x.max(initial=0)) + 1)[x] for x in (pair, code))
 
+def _counted(table: pa.Table) -> pa.Table:
+    """One block's texts with the corpus counts of each token and of its pair, and the evidence of the deleted fold."""
+    rows = table.sort_by("bucket").to_pydict()  # buckets are ranges, so this is the order of the hashes
+    words = np.concatenate([_keys(x) for x in rows["words"]])
+    word_counts, pair_counts = (
+        np.concatenate([_unpacked(x, np.int64) for x in rows[name]]).reshape(-1, 2) for name in ("word_counts", "pair_counts")
+    )
+    texts, codes = b"".join(rows["texts"]), _unpacked(b"".join(rows["codes"]), np.uint32)
+    _, at = np.unique(_pairs(words[codes]), return_inverse=True)
+    word, pair = word_counts[codes], pair_counts[at]
+    known = np.frombuffer(texts, _TEXT)
+    deleted = np.repeat(known["fold"] == DELETED, known["n"])
+    # A word is the context of the next one, so its count is the context's as well.
+    found = _evidence(pair[deleted, 0], word[deleted, 0], np.roll(word[:, 0], 1)[deleted])
+    evidence = pa.StructArray.from_arrays([pa.array(found[c].to_numpy(np.int64)) for c in found], names=list(found))
+    return pa.table({
+        "texts": [texts], "word": [_packed(word[:, 1].copy())], "pair": [_packed(pair[:, 1].copy())],
+        "evidence": pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), evidence),
+        **{name: [sum(rows[name])] for name in ("kept", "n", "distinct_kept", "distinct")},
+    })
 
-def _histogram(model: Broadcast):
-    def count(table: pa.Table) -> pa.Table:
-        _, _, context, fold, code = _bucket(table)
-        deleted = fold == DELETED
-        pair, word = _counts_in(~deleted, code, context)
-        found = _evidence(model.value, pair[deleted], word[deleted], context[deleted], np.ones(int(deleted.sum())))
-        return pa.Table.from_pandas(found, preserve_index=False)
 
-    return count
+def _steps(values: np.ndarray) -> np.ndarray:
+    """Rounded logarithms; -9999 stands for 0."""
+    return np.where(values > 0, np.round(_SCALE * np.log2(np.maximum(values, 1e-300))), -9999).astype(np.int64)
 
 
-def _evidence(m: Model, pair: np.ndarray, word: np.ndarray, context: np.ndarray, n: np.ndarray) -> pd.DataFrame:
-    """Deleted occurrences by context bucket and rounded estimates; -9999 stands for an estimate of 0."""
-    found = m.estimates(pair, word, context, 0)
-    steps = np.where(found > 0, np.round(_SCALE * np.log2(np.maximum(found, 1e-300))), -9999).astype(np.int64)
-    rows = pd.DataFrame({"level": m.levels(context), "pair": steps[:, 0], "word": steps[:, 1], "n": n.astype(np.int64)})
-    return rows.groupby(["level", "pair", "word"], as_index=False)["n"].sum()
+def _evidence(pair: np.ndarray, word: np.ndarray, context: np.ndarray) -> pd.DataFrame:
+    """Deleted occurrences by the context's level, the pair's share of the context and the word's count."""
+    rows = pd.DataFrame({"level": levels(context).astype(np.int64), "pair": _steps(pair / np.maximum(context, 1)), "word": _steps(word)})
+    return rows.groupby(["level", "pair", "word"]).size().reset_index(name="n")
 
 
 def learned_weights(evidence: pd.DataFrame, unseen: float, steps: int = 100) -> np.ndarray:
@@ -238,38 +229,23 @@ def learned_weights(evidence: pd.DataFrame, unseen: float, steps: int = 100) ->
     return weights
 
 
-def _bucket_scores(model: Broadcast):
-    def score(table: pa.Table) -> pa.Table:
-        rows = [(b, *[b""] * 4, own) for b, own in zip(table["block"].to_pylist(), table["own"].to_pylist(), strict=True) if own]
-        of, text, context, fold, code = _bucket(table)
-        pair, word = _counts_in(fold != HELD_OUT, code, context)
-        base, mixed = model.value.scores(pair, word, context)
-        edges = np.searchsorted(of, np.arange(table.num_rows + 1))
-        for block, i, j in zip(table["block"].to_pylist(), edges, edges[1:]):
-            if i < j:
-                docs, at = np.unique(text[i:j], return_inverse=True)
-                sums = (np.bincount(at, x[i:j]).astype("f8").tobytes() for x in (base, mixed, word > 0))
-                rows.append((block, docs.tobytes(), *sums, b""))
-        names = [x.split()[0] for x in _SUMS.split(", ")]
-        columns = zip(*rows, strict=True) if rows else [[]] * 6
-        return pa.table([pa.array(c, k) for c, k in zip(columns, [pa.int64(), *[pa.binary()] * 5], strict=True)], names=names)
+def _text_scores(model: Broadcast):
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                texts = np.frombuffer(batch["texts"][row].as_py(), _TEXT)
+                word, pair = (_unpacked(batch[name][row].as_py(), np.int64) for name in ("word", "pair"))
+                base, mixed = model.value.scores(pair, word, np.roll(word, 1))
+                first = np.cumsum(texts["n"]) - texts["n"]  # every text has a token, its end
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": pa.array(texts["doc_id"], mask=texts["null"]), "held_out": texts["fold"] == HELD_OUT, "n_tokens": texts["n"],
+                    "n_known": np.add.reduceat((word > 0).astype(np.int64), first),
+                    "base_score": np.add.reduceat(base, first), "score": np.add.reduceat(mixed, first),
+                })
 
     return score
 
 
-def _texts(table: pa.Table) -> pa.Table:
-    """Add up what the buckets found for the texts of one block."""
-    own = np.frombuffer(b"".join(table["own"].to_pylist()), _OWN).copy()
-    for row in table.select(["docs", "base", "score", "known"]).to_pylist():
-        docs = np.frombuffer(row["docs"], np.uint32)
-        for name in ("base", "score", "known"):
-            own[name][docs] += np.frombuffer(row[name], "f8").astype(own[name].dtype)
-    return pa.table({
-        "doc_id": pa.array(own["doc_id"], mask=own["null"]), "held_out": own["held_out"], "n_tokens": own["n"],
-        "n_known": own["known"], "base_score": own["base"], "score": own["score"],
-    })
-
-
 def score_texts(docs: DataFrame) -> DataFrame:
     """Log-probabilities to base 10 of every text of ``docs(doc_id, text, fold)``.
 
@@ -279,44 +255,18 @@ def score_texts(docs: DataFrame) -> DataFrame:
     A null text counts as empty: one token, the end. Repeated rows are counted
     and returned again each time, other columns are left out.
     """
-    spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.col("fold").cast("int").alias("fold"))
-    words = stored(
-        docs.mapInArrow(_count_words, "token long, kept long, n long").groupBy("token").agg(F.sum("kept").alias("kept"), F.sum("n").alias("n")),
-        "word-counts",
-    )
-    total = words.agg(*(F.coalesce(F.expr(e), F.lit(0)) for e in ("sum(kept)", "sum(n)", "count_if(kept > 0)", "count(n)"))).first()
-    # No more than FREQUENT words can have such a share.
-    often = words.where(F.col("n") > total[1] / FREQUENT).toPandas()
-    often = often.assign(token=often["token"].to_numpy(np.int64).view(np.uint64)).sort_values("token")
-    counts = often[["kept", "n"]].to_numpy(np.int64).T.reshape(2, -1)
-    counts = np.concatenate([counts, np.array([total[:2]]).T - counts.sum(axis=1, keepdims=True)], axis=1)
-    model = Model(often["token"].to_numpy(np.uint64), counts, np.array(total[:2]), np.array(total[2:]))
-    share = spark.sparkContext.broadcast
-    size = len(model.tokens) + 1
-    pairs = docs.mapInArrow(_count_pairs(share(model)), "pair long, kept long, n long").groupBy("pair").agg(
-        F.sum("kept").alias("kept"), F.sum("n").alias("n")
-    ).toPandas()
-    model.pairs = np.zeros((2, size * size), np.int64)
-    for row, name in enumerate(("kept", "n")):
-        model.pairs[row][pairs["pair"].to_numpy(np.int64)] = pairs[name].to_numpy(np.int64)
-    model.pairs = model.pairs.reshape(2, size, size)
-
-    buckets = int(total[1]) // BUCKET_TOKENS + 1
-    shared = share(model)
-    evidence = docs.mapInArrow(_blocks(shared, buckets, score=False), _BLOCK).groupBy("bucket").applyInArrow(
-        _histogram(shared), "level long, pair long, word long, n long"
-    ).groupBy("level", "pair", "word").agg(F.sum("n").alias("n")).toPandas()
-    context, word = np.nonzero((model.pairs[1] - model.pairs[0])[:, : size - 1])
-    kept, both = model.pairs[0][context, word], model.pairs[1][context, word]
-    frequent = _evidence(model, kept, model.counts[0][word], context, both - kept)
-    model.weights = learned_weights(pd.concat([evidence, frequent]), 1 / (model.distinct[0] + 1))
-
-    shared = share(model)
-    sums = docs.mapInArrow(_blocks(shared, buckets, score=True), _BLOCK).groupBy("bucket").applyInArrow(_bucket_scores(shared), _SUMS)
-    return sums.groupBy("block").applyInArrow(
-        _texts, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    ).select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(total[1])).cast("long").alias("train_tokens"), "base_score", "score")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    totals = docs.mapInArrow(_blocks(size // BUCKET_BYTES + 1), _BLOCK).groupBy("bucket").applyInArrow(_bucket_totals, _TOTALS)
+    counted = stored(totals.groupBy("block").applyInArrow(_counted, _COUNTED), "word-counts")
+    seen = counted.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("kept", "n", "distinct_kept", "distinct"))).first()
+    model = Model(np.array(seen[:2]), np.array(seen[2:]))
+    evidence = counted.select(F.inline("evidence")).groupBy("level", "pair", "word").agg(F.sum("n").alias("n")).toPandas()
+    share = evidence["word"] - _SCALE * np.log2(max(seen[0], 1))
+    evidence["word"] = share.where(evidence["word"] != -9999, -9999)
+    model.weights = learned_weights(evidence, 1 / (model.distinct[0] + 1))
+    scores = counted.select("texts", "word", "pair").mapInArrow(_text_scores(docs.sparkSession.sparkContext.broadcast(model)), _SCORES)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(seen[1]).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,6 +70,17 @@ def test_scores_against_a_direct_count(spark):
     assert score_texts(docs.where("false")).count() == 0
 
 
+def test_rare_words_are_contexts_of_their_own(spark):
+    # 3,000 words, each far below a thousandth of the text and each always followed by the same one.
+    rng = random.Random(3)
+    follower = {f"a{i}": f"b{i}" for i in range(3000)}
+    texts = [" ".join(f"{a} {follower[a]}" for a in rng.choices(list(follower), k=30)) for _ in range(2000)]
+    docs = spark.createDataFrame([(i, t, i % 10) for i, t in enumerate(texts)], "doc_id long, text string, fold int")
+    held = score_texts(docs.repartition(3)).where("held_out").agg({"score": "sum", "base_score": "sum"}).first()
+    # Half of the words are certain from the one before them.
+    assert held["sum(score)"] > 0.6 * held["sum(base_score)"]
+
+
 def test_weights_are_learned_from_held_out_counts():
     # Half of the words are known from their context with probability 1/4, half only at all.
     evidence = pd.DataFrame({"level": [3, 3], "pair": [-8, -9999], "word": [-40, -24], "n": [500, 500]})
