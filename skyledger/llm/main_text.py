@@ -2,8 +2,8 @@
 
 Pages of one host share a template. The trees of a few of them are aligned by
 simple tree matching: nodes with the same text on all pages are template, slots
-whose text varies are content. The smallest element that holds nearly all of the
-varying text becomes the host's wrapper, and every page of the host is read
+whose text varies are content. The smallest element that holds all of them on
+every page becomes the host's wrapper, and every page of the host is read
 through it. Parts that vary but are no article, such as menus and adverts, are
 told by their elements and class names.
 """
@@ -11,8 +11,8 @@ told by their elements and class names.
 from __future__ import annotations
 
 import html
+import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -25,7 +25,6 @@ from skyledger.session import stored
 from skyledger.sources.tables import read_table
 
 SAMPLE_PAGES = 6
-COVERED = 0.9
 _HIDDEN = "script style template noscript iframe object svg math textarea select title"
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|$)|<({'|'.join(_HIDDEN.split())})\b[^>]*>.*?(?:</\1\s*>|$)"
@@ -38,6 +37,8 @@ _BLOCKS = set(
     "address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split()
 )
+#: Elements that can hold a whole article, unlike headings, paragraphs, lists and tables.
+_CONTAINERS = set("article div main section".split())
 #: An element that ends when the same or another of its group begins.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _BOUNDS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
@@ -181,30 +182,35 @@ def matched(a: Node, b: Node) -> list[tuple[Node, Node]]:
 
 
 def induced_wrapper(pages: list[str]) -> str:
-    """Path of the smallest element that holds nearly all text that varies between the pages."""
+    """Path of the smallest element that holds all text that varies between the pages.
+
+    Within an article it is the whole article, for the sampled pages need not have all of its parts.
+    """
     trees = [parse(p) for p in dict.fromkeys(pages)]
     if not trees:
         return ""
     first = trees[0]
     seen: dict[int, set[str]] = {}
+    same: dict[int, int] = {}  # a node of another page to its counterpart on the first
     for other in trees[1:]:
         for a, b in matched(first, other):
-            texts = seen.setdefault(id(a), {_own_text(a)})
-            texts.add(_own_text(b))
-    weight: Counter[str] = Counter()
-
-    def measure(node: Node, path: str, inside: bool) -> int:
-        inside = inside or node.tag in ("article", "main")
-        # A slot without a counterpart on other pages varies as well.
-        varies = len(seen.get(id(node), ())) != 1
-        total = len(_own_text(node)) * varies
-        total += sum(measure(n, f"{path}/{n.name}", inside) for n in node.nodes if not is_other(n, inside))
-        weight[path] += total
-        return total
-
-    whole = measure(first, first.name, False)
-    good = [p for p, n in weight.items() if n >= COVERED * whole and p.rsplit("/", 1)[-1].split(".")[0] in _BLOCKS - {"p", "li"}]
-    return max(good, key=lambda p: p.count("/"), default=first.name) if whole else first.name
+            seen.setdefault(id(a), {_own_text(a)}).add(_own_text(b))
+            same[id(b)] = id(a)
+    slots: list[list[str]] = []
+    for tree in trees:
+        work = [(tree, [tree.name], False)]
+        while work:
+            node, path, inside = work.pop()
+            inside = inside or node.tag in ("article", "main")
+            # A slot without a counterpart on other pages varies as well.
+            if _own_text(node) and len(seen.get(same.get(id(node), id(node)), ())) != 1:
+                slots.append(path)
+            work.extend((n, [*path, n.name], inside) for n in node.nodes if not is_other(n, inside))
+    shared = os.path.commonprefix(slots) or [first.name]
+    tags = [name.split(".")[0] for name in shared]
+    articles = [i for i, tag in enumerate(tags) if tag in ("article", "main")]
+    last = articles[-1:] or [i for i, tag in enumerate(tags) if tag in _CONTAINERS][-1:] or [0]
+    return "/".join(shared[: last[0] + 1])
 
 
 def _own_text(node: Node) -> str:

@@ -31,6 +31,24 @@ def test_main_text_without_other_parts(spark):
     assert (texts[20], texts[21], texts[22]) == ("", "", "bare text")
 
 
+def texts_of(spark, pages: dict[str, list[str]]) -> dict[str, list[str]]:
+    """Main texts of the pages of each host."""
+    rows = [(i, f"http://{host}/{i}", page) for host, found in pages.items() for i, page in enumerate(found)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    texts = {r.url: r.text for r in found}
+    return {host: [texts[f"http://{host}/{i}"] for i in range(len(of))] for host, of in pages.items()}
+
+
+def test_main_text_keeps_headlines_and_bodies(spark):
+    body = [" ".join(f"word{i}x{j}" for j in range(60)) for i in range(4)]
+    nested = [f"<article><h1>Head {i}</h1><div class=body><p>{b}</p></div></article>" for i, b in enumerate(body)]
+    stub = [f"<div class=page><h1>Head {i}</h1>{f'<p>{b}</p>' * (i > 0)}</div>" for i, b in enumerate(body)]
+    found = texts_of(spark, {"nested": nested} | {f"stub{n}": stub for n in range(20)})
+    whole = [f"Head {i}\n{b}" for i, b in enumerate(body)]
+    assert found.pop("nested") == whole
+    assert all(texts == ["Head 0", *whole[1:]] for texts in found.values())
+
+
 def luhn(digits: str) -> bool:
     return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
 
