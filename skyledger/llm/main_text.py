@@ -11,10 +11,13 @@ told by their elements and class names.
 from __future__ import annotations
 
 import html
+import json
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +28,7 @@ from skyledger.session import stored
 from skyledger.sources.tables import read_table
 
 SAMPLE_PAGES = 6
+MOST = 0.9  # share of the varying text by which an element holds the article
 _HIDDEN = "script style template noscript iframe object svg math textarea select title"
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|$)|<({'|'.join(_HIDDEN.split())})\b[^>]*>.*?(?:</\1\s*>|$)"
@@ -51,11 +55,29 @@ _OTHER_MARKS = set(
 )
 
 
+@dataclass(frozen=True)
+class Wrapper:
+    """How to read the pages of a host."""
+
+    path: str = "html"
+    holders: tuple[str, ...] = ()  # paths of elements that hold the article in spite of their class names
+
+    @staticmethod
+    @lru_cache(1000)
+    def of(text: str) -> Wrapper:
+        return Wrapper(**{k: v if isinstance(v, str) else tuple(map(_frozen, v)) for k, v in json.loads(text).items()})
+
+
+def _frozen(value: str | list[str]) -> str | tuple[str, ...]:
+    return value if isinstance(value, str) else tuple(value)
+
+
 @dataclass
 class Node:
     tag: str
     classes: str = ""
     marks: str = ""  # classes, id and role
+    holds_article: bool = False
     parts: list[Node | str] = field(default_factory=list)
 
     @property
@@ -72,6 +94,7 @@ def parse(page: str) -> Node:
     """The page's elements as a tree; missing and stray end tags are put right as browsers do."""
     root = Node("html")
     stack, last = [root], 0
+    found_tags: set[str] = set()
     for found in _TOKEN.finditer(page):
         if found.start() > last:
             stack[-1].parts.append(html.unescape(page[last : found.start()]))
@@ -95,6 +118,10 @@ def parse(page: str) -> Node:
         classes = " ".join(sorted({w for kind, value in marks if kind == "class" for w in value.split()}))
         node = Node(tag, classes, " ".join(value for _, value in marks))
         stack[-1].parts.append(node)
+        if tag in ("article", "main") and tag not in found_tags and not any(n.tag in _OTHER_TAGS for n in stack):
+            found_tags.add(tag)
+            for holder in (*stack, node):
+                holder.holds_article = True
         if tag not in _VOID and not rest.endswith("/"):
             stack.append(node)
     stack[-1].parts.append(html.unescape(page[last:]))
@@ -111,10 +138,13 @@ def _close(stack: list[Node], tags: set[str], bounds: set[str]) -> None:
 
 
 def is_other(node: Node, in_article: bool) -> bool:
-    """Whether an element is a part beside the article; an article's own header belongs to it."""
+    """Whether an element is a part beside the article; an article's own header belongs to it.
+
+    Class names such as ``has-sidebar`` also stand on what holds the article, so they do not count there.
+    """
     if node.tag in _OTHER_TAGS or node.tag == "header" and not in_article:
         return True
-    return bool(node.marks) and not _OTHER_MARKS.isdisjoint(re.split(r"[^a-z]+", node.marks))
+    return bool(node.marks) and not node.holds_article and not _OTHER_MARKS.isdisjoint(re.split(r"[^a-z]+", node.marks))
 
 
 def blocks(node: Node) -> list[str]:
@@ -181,14 +211,23 @@ def matched(a: Node, b: Node) -> list[tuple[Node, Node]]:
     return pairs
 
 
-def induced_wrapper(pages: list[str]) -> str:
-    """Path of the smallest element that holds all text that varies between the pages.
+def _with_paths(root: Node) -> Iterator[tuple[Node, list[str]]]:
+    """All nodes outside elements that never are an article, each with the names down to it."""
+    work = [(root, [root.name])]
+    while work:
+        node, path = work.pop()
+        yield node, path
+        work.extend((n, [*path, n.name]) for n in node.nodes if n.tag not in _OTHER_TAGS)
+
+
+def induced_wrapper(pages: list[str]) -> Wrapper:
+    """The smallest element that holds all text that varies between the pages.
 
     Within an article it is the whole article, for the sampled pages need not have all of its parts.
     """
     trees = [parse(p) for p in dict.fromkeys(pages)]
     if not trees:
-        return ""
+        return Wrapper()
     first = trees[0]
     seen: dict[int, set[str]] = {}
     same: dict[int, int] = {}  # a node of another page to its counterpart on the first
@@ -196,34 +235,56 @@ def induced_wrapper(pages: list[str]) -> str:
         for a, b in matched(first, other):
             seen.setdefault(id(a), {_own_text(a)}).add(_own_text(b))
             same[id(b)] = id(a)
+
+    def varies(node: Node) -> bool:
+        # A slot without a counterpart on other pages varies as well.
+        return len(seen.get(same.get(id(node), id(node)), ())) != 1
+
+    weight: Counter[str] = Counter()
+    for tree in trees:
+        for node, path in _with_paths(tree):
+            if (size := len(_own_text(node))) and varies(node):
+                weight.update({"/".join(path[: i + 1]): size for i in range(len(path))})
+    holders = tuple(p for p, n in weight.items() if n >= MOST * weight[first.name] and p.rsplit("/", 1)[-1].split(".")[0] in _CONTAINERS)
     slots: list[list[str]] = []
     for tree in trees:
+        _mark_holders(tree, holders)
         work = [(tree, [tree.name], False)]
         while work:
             node, path, inside = work.pop()
             inside = inside or node.tag in ("article", "main")
-            # A slot without a counterpart on other pages varies as well.
-            if _own_text(node) and len(seen.get(same.get(id(node), id(node)), ())) != 1:
+            if _own_text(node) and varies(node):
                 slots.append(path)
             work.extend((n, [*path, n.name], inside) for n in node.nodes if not is_other(n, inside))
     shared = os.path.commonprefix(slots) or [first.name]
     tags = [name.split(".")[0] for name in shared]
     articles = [i for i, tag in enumerate(tags) if tag in ("article", "main")]
     last = articles[-1:] or [i for i, tag in enumerate(tags) if tag in _CONTAINERS][-1:] or [0]
-    return "/".join(shared[: last[0] + 1])
+    return Wrapper("/".join(shared[: last[0] + 1]), holders)
+
+
+def _at(root: Node, path: str) -> list[Node]:
+    found = [root]
+    for name in path.split("/")[1:]:
+        found = [n for f in found for n in f.nodes if n.name == name]
+    return found
+
+
+def _mark_holders(root: Node, holders: tuple[str, ...]) -> None:
+    for path in holders:
+        for node in _at(root, path):
+            node.holds_article = True
 
 
 def _own_text(node: Node) -> str:
     return " ".join("".join(p for p in node.parts if isinstance(p, str)).split())
 
 
-def main_text(page: str, wrapper: str) -> str:
+def main_text(page: str, wrapper: Wrapper) -> str:
     """The page's blocks inside the wrapper, one a line; of the whole page where the wrapper finds no text."""
     root = parse(page)
-    names, found = wrapper.split("/")[1:], [root]
-    for name in names:
-        found = [n for f in found for n in f.nodes if n.name == name]
-    text = "\n".join(b for f in found for b in blocks(f))
+    _mark_holders(root, wrapper.holders)
+    text = "\n".join(b for f in _at(root, wrapper.path) for b in blocks(f))
     return text or "\n".join(blocks(root))
 
 
@@ -232,15 +293,15 @@ def _host(url: str) -> Column:
 
 
 def _induced(table: pa.Table) -> pa.Table:
-    return pa.table({"host": table["host"][:1], "wrapper": [induced_wrapper(table["html"].to_pylist())]})
+    return pa.table({"host": table["host"][:1], "wrapper": [json.dumps(asdict(induced_wrapper(table["html"].to_pylist())))]})
 
 
 def _read(page: Column, wrapper: Column) -> Column:
     def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for pages, wrappers in batches:
-            whole = pa.RecordBatch.from_arrays([pages.fill_null(""), wrappers.fill_null("html")], ["page", "wrapper"])
+            whole = pa.RecordBatch.from_arrays([pages.fill_null(""), wrappers.fill_null("{}")], ["page", "wrapper"])
             yield pa.array(
-                [main_text(*x) for part in balanced(whole, "page") for x in zip(*(c.to_pylist() for c in part.columns), strict=True)],
+                [main_text(x, Wrapper.of(w)) for part in balanced(whole, "page") for x, w in zip(*(c.to_pylist() for c in part.columns), strict=True)],
                 pa.string(),
             )
 

@@ -49,6 +49,16 @@ def test_main_text_keeps_headlines_and_bodies(spark):
     assert all(texts == ["Head 0", *whole[1:]] for texts in found.values())
 
 
+def test_main_text_in_elements_with_names_of_other_parts(spark):
+    comment = "<div class=comments><p>Nice {0}</p></div>"
+    layouts = {
+        "sidebar": "<div class='content has-sidebar'><h1>Head {0}</h1><p>A text that is much longer than what readers say {0}</p></div>" + comment,
+        "status": "<article class='post comment-status-open'><h1>Head {0}</h1><p>A text that is much longer than what readers say {0}</p>" + comment + "</article>",
+    }
+    found = texts_of(spark, {host: [page.format(i) for i in range(5)] for host, page in layouts.items()})
+    assert all(t == [f"Head {i}\nA text that is much longer than what readers say {i}" for i in range(5)] for t in found.values())
+
+
 def luhn(digits: str) -> bool:
     return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
 
