@@ -4,7 +4,7 @@ Pages of one host share a template. The trees of a few of them are aligned by
 simple tree matching: nodes with the same text on all pages are template, slots
 whose text varies are content. The smallest element that holds all of them on
 every page becomes the host's wrapper, and every page of the host is read
-through it. Parts that vary but are no article, such as menus and adverts, are
+through it, without the blocks that all of them repeat. Parts that vary but are no article, such as menus and adverts, are
 told by their elements and class names.
 """
 
@@ -28,6 +28,7 @@ from skyledger.session import stored
 from skyledger.sources.tables import read_table
 
 SAMPLE_PAGES = 6
+REPEATING_PAGES = 3  # two pages may share text because one is a copy of the other
 MOST = 0.9  # share of the varying text by which an element holds the article
 _HIDDEN = "script style template noscript iframe object svg math textarea select title"
 _TOKEN = re.compile(
@@ -43,6 +44,8 @@ _BLOCKS = set(
 )
 #: Elements that can hold a whole article, unlike headings, paragraphs, lists and tables.
 _CONTAINERS = set("article div main section".split())
+#: Items that belong to their list or table even when every page has them.
+_ITEMS = set("caption dd dt figcaption li tbody tfoot thead tr".split())
 #: An element that ends when the same or another of its group begins.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _BOUNDS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
@@ -61,6 +64,7 @@ class Wrapper:
 
     path: str = "html"
     holders: tuple[str, ...] = ()  # paths of elements that hold the article in spite of their class names
+    repeated: tuple[tuple[str, str], ...] = ()  # path and text of blocks that all pages have
 
     @staticmethod
     @lru_cache(1000)
@@ -78,6 +82,7 @@ class Node:
     classes: str = ""
     marks: str = ""  # classes, id and role
     holds_article: bool = False
+    repeated: bool = False
     parts: list[Node | str] = field(default_factory=list)
 
     @property
@@ -142,7 +147,7 @@ def is_other(node: Node, in_article: bool) -> bool:
 
     Class names such as ``has-sidebar`` also stand on what holds the article, so they do not count there.
     """
-    if node.tag in _OTHER_TAGS or node.tag == "header" and not in_article:
+    if node.repeated or node.tag in _OTHER_TAGS or node.tag == "header" and not in_article:
         return True
     return bool(node.marks) and not node.holds_article and not _OTHER_MARKS.isdisjoint(re.split(r"[^a-z]+", node.marks))
 
@@ -260,7 +265,19 @@ def induced_wrapper(pages: list[str]) -> Wrapper:
     tags = [name.split(".")[0] for name in shared]
     articles = [i for i, tag in enumerate(tags) if tag in ("article", "main")]
     last = articles[-1:] or [i for i, tag in enumerate(tags) if tag in _CONTAINERS][-1:] or [0]
-    return Wrapper("/".join(shared[: last[0] + 1]), holders)
+    path = "/".join(shared[: last[0] + 1])
+    repeated = set.intersection(*({(p, t) for _, p, t in _inner_blocks(tree, path)} for tree in trees))
+    return Wrapper(path, holders, tuple(sorted(repeated)) if len(trees) >= REPEATING_PAGES else ())
+
+
+def _inner_blocks(root: Node, wrapper: str) -> Iterator[tuple[Node, str, str]]:
+    """Every block element with text inside the wrapper, lists and tables as a whole: (node, path, text)."""
+    work = [(n, f"{wrapper}/{n.name}") for f in _at(root, wrapper) for n in f.nodes]
+    while work:
+        node, path = work.pop()
+        if node.tag in _BLOCKS and (text := "\n".join(blocks(node))):
+            yield node, path, text
+        work.extend((n, f"{path}/{n.name}") for n in node.nodes if n.tag not in _ITEMS)
 
 
 def _at(root: Node, path: str) -> list[Node]:
@@ -284,6 +301,9 @@ def main_text(page: str, wrapper: Wrapper) -> str:
     """The page's blocks inside the wrapper, one a line; of the whole page where the wrapper finds no text."""
     root = parse(page)
     _mark_holders(root, wrapper.holders)
+    if wrapper.repeated:
+        for node in [n for n, *found in _inner_blocks(root, wrapper.path) if tuple(found) in wrapper.repeated]:
+            node.repeated = True
     text = "\n".join(b for f in _at(root, wrapper.path) for b in blocks(f))
     return text or "\n".join(blocks(root))
 

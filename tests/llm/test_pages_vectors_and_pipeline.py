@@ -59,6 +59,12 @@ def test_main_text_in_elements_with_names_of_other_parts(spark):
     assert all(t == [f"Head {i}\nA text that is much longer than what readers say {i}" for i in range(5)] for t in found.values())
 
 
+def test_main_text_without_repeated_blocks(spark):
+    page = "<article><h1>Head {0}</h1><p>First {0}</p><div class=box>Support <a href=/>us</a></div><p>Last <b>word</b> {0}</p></article>"
+    found = texts_of(spark, {"box": [page.format(i) for i in range(9)]})
+    assert found["box"] == [f"Head {i}\nFirst {i}\nLast word {i}" for i in range(9)]
+
+
 def luhn(digits: str) -> bool:
     return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
 
