@@ -1,6 +1,6 @@
 """Replacing personal data in texts by keyed pseudonyms of the same format.
 
-Card numbers, phone numbers, social security numbers, network and mail
+Card, account and phone numbers, social security numbers, network and mail
 addresses, access tokens and dates are found by pattern and validated. What is
 valid goes through a Feistel network, a keyed permutation of all values of its
 format: a card number becomes another valid card number, a date another date.
@@ -29,10 +29,28 @@ _MAIL = r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 _TOKEN = r"(?<![\p{L}\d])[0-9a-fA-F]{32,64}(?![\p{L}\d])"
 _ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 _DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![./-]?\d)"
-_PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)"
+#: Country codes of phone numbers; all others have three digits.
+_COUNTRY = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}"
+_PHONE = "|".join((
+    r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    r"(?<![\d+])\+(?:33[ .-]?(?:\(0\) ?)?[1-9](?:[ .-]?\d{2}){4}|34(?:[ .-]?\d){9}|[1-9]\d{8,14})(?!\d)",
+    # Country, area and number: a long group, or several short ones.
+    rf"(?<![\d+])\+(?:{_COUNTRY})[ .-]?(?:\(0\) ?)?\(?\d{{1,5}}\)?(?: ?[ ./-] ?)(?:\d{{5,9}}(?:-\d{{1,4}})?|\d{{2,4}}(?:[ .-]\d{{2,4}}){{1,4}})(?!\d)",
+    r"(?<![\p{L}\d+.,-])(?:0[1-9](?:[ .-]\d{2}){4}|0\d{2,4}[ /]\d{5,8}|[2-9]\d{2}[2-9]\d{6}|0[1-9]\d{8})(?![.,-]?\d|\p{L})",
+))
 _SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)"
 _CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)"
-PATTERN = "|".join((_MAIL, _TOKEN, _ADDRESS, _DATE, _PHONE, _SOCIAL, _CARD))
+#: Countries by the length of their account numbers (IBAN).
+_ACCOUNTS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|CR|HR|LI|LV",
+    22: "BG|BH|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+_ACCOUNT = r"(?<![\p{L}\d])(?:" + "|".join(
+    rf"(?:{countries})\d{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in _ACCOUNTS.items()
+) + r")(?![\p{L}\d])"
+PATTERN = "|".join((_MAIL, _TOKEN, _ADDRESS, _DATE, _PHONE, _SOCIAL, _CARD, _ACCOUNT))
 
 
 def _let(value: str, name: str, body: str) -> str:
@@ -83,6 +101,12 @@ def _luhn(digits: str) -> str:
     return f"(aggregate(sequence(1, length({digits})), 0, (s, k) -> s + {doubled}) % 10)"
 
 
+def _mod97(account: str) -> str:
+    """Remainder by 97 of digits and capital letters, which stand for 10 to 35."""
+    letter = f"ascii(substr({account}, k, 1))"
+    return f"aggregate(sequence(1, length({account})), 0, (s, k) -> if({letter} < 65, s * 10 + {letter} - 48, s * 100 + {letter} - 55) % 97)"
+
+
 def _refilled(digits: str) -> str:
     """The match ``m`` with its digits replaced in order, separators kept."""
     place = "length(regexp_replace(substr(m, 1, p), '[^0-9]', ''))"
@@ -105,8 +129,15 @@ def _pseudonym(key: str) -> str:
         _permuted_number("n", (65536, 65536), keyed("address")), "q",
         "concat_ws('.', q div 16777216, q div 65536 % 256, q div 256 % 256, q % 256)",
     )
-    # A country code stays; the ten digits after it are permuted.
-    phone = _let(only, "n", f"concat(substr(n, 1, length(n) - 10), {_let('right(n, 10)', 'n', _permuted_text('n', _DIGITS, keyed('phone')))})")
+    # A country code stays; the digits after it are permuted.
+    country = f"if(m like '+%', regexp_extract({only}, '^({_COUNTRY})', 1), '')"
+    phone = _let(country, "c", f"concat(c, {_let(f'substr({only}, length(c) + 1)', 'n', _permuted_text('n', _DIGITS, keyed('phone')))})")
+    # Country and letters stay, and the check digits follow from the rest.
+    account = "replace(m, ' ', '')"
+    moved = _let(f"substr({account}, 5)", "n", _permuted_text("n", _DIGITS, keyed("account")))
+    check = f"lpad(cast(98 - {_mod97('concat(b, left(m, 2), 0, 0)')} as string), 2, '0')"
+    iban = _let(moved, "b", f"concat({check}, regexp_replace(b, '[^0-9]', ''))")
+    valid = _let(f"concat(substr({account}, 5), left(m, 4))", "b", f"{_mod97('b')} = 1")
     social = _let(only, "n", _permuted_text("n", _DIGITS, keyed("social")))
     card = _let(
         f"substr({only}, 1, length({only}) - 1)", "n",
@@ -135,7 +166,8 @@ def _pseudonym(key: str) -> str:
         cases.append((f"m rlike '{look}'", "m"))
     cases += [
         ("m rlike '^[0-9]{3}-[0-9]{2}-[0-9]{4}$'", f"if(m rlike '^(000|666|9)|-00-|-0000$', m, {_refilled(social)})"),
-        (r"m rlike '[0-9]{3}[ .-][0-9]{4}$' and not m rlike '^[0-9]{4}[ -]'", _refilled(phone)),
+        ("m rlike '^[A-Z]{2}'", f"if({valid}, {_refilled(iban)}, m)"),
+        (f"m like '+%' or length({only}) < 13", _refilled(phone)),
         (f"{_luhn(only)} = 0 and not m rlike '^0+$'", _refilled(card)),
     ]
     return f"case {' '.join(f'when {test} then {value}' for test, value in cases)} else m end"

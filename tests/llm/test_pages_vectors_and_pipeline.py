@@ -87,6 +87,23 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert re.fullmatch(r"[a-z0-9]\.[a-z0-9]{2}@mail\.example", rest[6].text) and rest[6].text != texts[-1]
 
 
+def test_pseudonyms_of_international_numbers(spark):
+    # Made-up phone numbers, and account numbers from the format's published examples.
+    phones = "743 555 3824;7435553824;+17435553824;+49 30 12345678;+33 1 42 68 53 00;+34 612 345 678;+44 20 7946 0958;01 42 68 53 00;030 12345678".split(";")
+    accounts = ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "FR1420041010050500013M02606", "ES9121000418450200051332"]
+    kept = ["DE88 3704 0044 0532 0130 00", "12 345 678 people", "in 2023 200 times", "part x7435553824y"]
+    texts = [f"at {v} EUR" for v in phones + accounts + kept]
+    df = spark.createDataFrame(list(enumerate(texts)), "i long, text string")
+    new = [r.new.text for r in df.select("i", pseudonymized("text", "key").alias("new")).orderBy("i").collect()]
+    assert [re.sub(r"\d", "0", t) for t in new] == [re.sub(r"\d", "0", t) for t in texts]
+    n = len(phones) + len(accounts)
+    assert all(a != b for a, b in zip(new[:n], texts, strict=False)) and new[n:] == texts[n:]
+    assert [t[3:6] for t in new[3:6]] == ["+49", "+33", "+34"]
+    for t in new[len(phones) : n]:
+        account = t[3:-4].replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
 def test_neighbours_reach_the_recall(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(3000, 16)) + 2 * rng.normal(size=(30, 16))[rng.integers(0, 30, 3000)]
