@@ -13,6 +13,8 @@ documents within one slice are sorted together.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -59,26 +61,28 @@ def source_targets(sources: DataFrame, most: float = MOST_EPOCHS) -> DataFrame:
     )
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, most: float = MOST_EPOCHS, seed: int = 11) -> DataFrame:
-    """How often each row of ``docs(doc_id, text, source, quality)`` is taken under ``weights(source, weight)``.
+def mix_sources(
+    docs: DataFrame, weights: DataFrame, most: float = MOST_EPOCHS, seed: int = 11, keep: Sequence[str] = ()
+) -> DataFrame:
+    """How often each row of ``docs(doc_id, source, size, quality)`` is taken under ``weights(source, weight)``.
 
-    Adds ``size`` (words), ``source_size``, ``target``, ``epochs`` (times taken
+    ``size`` is the number of words. Adds ``source_size``, ``target``, ``epochs`` (times taken
     whole) and ``part`` (words taken once more, from the start of the text). Each
     source takes its target to the word: only the last document of its fraction
     may be cut. The same rows and seed always give the same mix.
 
-    A null text has no words, and null is a source of its own. Documents of
+    A null size counts as 0, and null is a source of its own. Documents of
     higher ``quality`` tend to come first; null counts as 1, and zero or less as
     next to nothing. A source that ``weights`` lacks takes no words. Repeated
-    rows are taken each for itself, other columns are left out, and an empty
-    table gives no row.
+    rows are taken each for itself, other columns are left out unless ``keep``
+    names them, and an empty table gives no row.
     """
     draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(_DRAWS)) + F.lit(0.5)) / F.lit(float(_DRAWS))
     quality = F.greatest(F.coalesce(F.nanvl(F.col("quality").cast("double"), F.lit(0.0)), F.lit(1.0)), F.lit(_LEAST_QUALITY))
     keyed = docs.select(
-        "doc_id", "text", "source",
+        "doc_id", "source", *keep,
         F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("_source"),
-        word_count("text").alias("size"),
+        F.coalesce("size", F.lit(0)).cast("long").alias("size"),
         (-F.log(draw) / quality).alias("_key"),
     ).withColumn("_slice", F.floor(F.log2("_key") * SLICES))
     slices = stored(keyed.groupBy("_source", "_slice").agg(F.sum("size").alias("_size")), "mix-slices")
@@ -99,11 +103,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most: float = MOST_EPOCHS,
     epochs = F.coalesce(F.floor(F.try_divide(budget, F.col("source_size"))), F.lit(0)).cast("long")
     placed = keyed.join(starts, ["_source", "_slice"]).withColumn("_begin", begins).withColumn("epochs", epochs)
     part = F.greatest(F.lit(0), F.least("size", budget - F.col("epochs") * F.col("source_size") - F.col("_begin")))
-    return placed.select("doc_id", "text", "source", "size", "source_size", "target", "epochs", part.alias("part"))
+    return placed.select("doc_id", "source", *keep, "size", "source_size", "target", "epochs", part.alias("part"))
 
 
 def mixed_texts(mix: DataFrame) -> DataFrame:
-    """The texts of a mix, ``(doc_id, source, epoch, text)``: one row each time a document is taken.
+    """The texts of a mix that kept ``text``, ``(doc_id, source, epoch, text)``: one row each time a document is taken.
 
     A document that is taken in part gives its first words, joined by spaces.
     """
@@ -121,10 +125,12 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     Documents labelled as good come before unlabelled ones, those labelled as bad after them.
     """
     docs = read_table(spark, folder, "documents", ["doc_id", "text", "source"])
+    # Only sizes go on from here, not the texts.
+    sized = stored(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
-    weights = docs.select("source").distinct().select("source", ((place - 1) % 3 + 1).alias("weight"))
+    weights = sized.select("source").distinct().select("source", ((place - 1) % 3 + 1).alias("weight"))
     labels = read_table(spark, folder, "labels", ["doc_id", "quality"]).groupBy("doc_id").agg(F.max("quality").alias("label"))
     quality = F.when(F.col("label") > 0, 2.0).when(F.col("label") <= 0, 0.5)
-    mix = mix_sources(docs.join(labels, "doc_id", "left").withColumn("quality", quality), weights)
+    mix = mix_sources(sized.join(labels, "doc_id", "left").withColumn("quality", quality), weights)
     taken = F.col("epochs") * F.col("size") + F.col("part")
     return mix.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
