@@ -43,3 +43,9 @@ def latest_per_flight(rows: DataFrame) -> DataFrame:
         latest.alias("latest"), F.count(F.lit(1)).alias("observations")
     )
     return out.select(*FLIGHT_KEY, *[F.col(f"latest.{c}").alias(c) for c in LATEST_FIELDS], "observations")
+
+
+def latest_fields(rows: DataFrame, *fields: str) -> DataFrame:
+    """Each flight's key and the given fields of its latest record."""
+    latest = has_flight_code(rows).groupBy(*FLIGHT_KEY).agg(F.max_by(F.struct(*fields), position()).alias("latest"))
+    return latest.select(*FLIGHT_KEY, "latest.*")
