@@ -1,13 +1,15 @@
 """Alerts for flights whose updates stop before their outcome is known.
 
-Spark keeps one small state for each flight, with a timer in event time. The
-clock is the latest poll day seen on any flight, so a flight that is never heard
-of again still gets its alert, and its state is dropped once the timer ends.
+Spark keeps the flights of each date in a few states, each with a timer in event
+time. The clock is the latest poll day seen on any flight, so a flight that is
+never heard of again still gets its alert, and a date's states are dropped once
+their timers end.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,11 +26,11 @@ from skyledger.streaming.state import record_stream
 OUTCOMES = ("landed", "cancelled", "diverted", "incident")
 WAIT_DAYS = 2
 ALERTS = "flight_date string, flight_icao string, flight_status string, run_date date"
-_STATE = "known boolean, run_date date, page_id long, pos int, flight_status string"
+STATES = 16  # a date's flights are spread over so many, which bounds the size of one
 _DAY_MS = 86_400_000
 
 
-def silent_flights(records: DataFrame, wait_days: int = WAIT_DAYS) -> DataFrame:
+def silent_flights(records: DataFrame, wait_days: int = WAIT_DAYS, states: int = STATES) -> DataFrame:
     """Alerts of a stream of landed ``records`` that arrive by rising ``run_date``.
 
     A flight is silent if none of its records up to ``wait_days`` days after its
@@ -44,25 +46,29 @@ def silent_flights(records: DataFrame, wait_days: int = WAIT_DAYS) -> DataFrame:
     # clock is read, and records left out there could not move it.
     counts = F.coalesce(in_time & valid_iso_date(F.col("flight_date")) & (F.col("flight_icao") != ""), F.lit(False))
 
-    def follow(key: tuple[str, str], rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def follow(key: tuple[str, int], rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # Of each flight: whether its outcome is known, and its latest record.
+        flights = json.loads(state.get[0]) if state.exists else {}
         if state.hasTimedOut:
-            known, run_date, _, _, status = state.get
             state.remove()
-            if not known:
-                yield pd.DataFrame({"flight_date": [key[0]], "flight_icao": [key[1]], "flight_status": [status], "run_date": [run_date]})
+            silent = [(key[0], code, last[3], dt.date.fromisoformat(last[0])) for code, (known, last) in flights.items() if not known]
+            yield pd.DataFrame(silent, columns=["flight_date", "flight_icao", "flight_status", "run_date"])
             return
-        known, *latest = state.get if state.exists else (False, dt.date.min, -1, -1, None)
         for part in rows:
-            known = known or bool(part["flight_status"].isin(OUTCOMES).any())
-            last = part.sort_values(["run_date", "page_id", "pos"]).iloc[-1]
-            status = last["flight_status"] if isinstance(last["flight_status"], str) else None
-            latest = max(latest, [last["run_date"], int(last["page_id"]), int(last["pos"]), status], key=lambda x: x[:3])
-        state.update((known, *latest))
+            statuses = part["flight_status"].astype(object).where(part["flight_status"].notna(), None)
+            days = part["run_date"].map(dt.date.isoformat)
+            for code, *record in zip(part["flight_icao"], days, part["page_id"].tolist(), part["pos"].tolist(), statuses, strict=True):
+                known, last = flights.get(code, (False, record))
+                flights[code] = (known or record[3] in OUTCOMES, max(last, record, key=lambda r: r[:3]))
+        state.update((json.dumps(flights),))
         ends = (dt.date.fromisoformat(key[0]) - dt.date(1970, 1, 1)).days + wait_days
         state.setTimeoutTimestamp(ends * _DAY_MS + _DAY_MS // 2)  # after the last day's clock, before the next day's
 
-    wanted = polled.where(counts).select(*FLIGHT_KEY, "flight_status", "run_date", "page_id", "pos", "polled")
-    return wanted.groupBy(*FLIGHT_KEY).applyInPandasWithState(follow, ALERTS, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    share = F.pmod(F.xxhash64("flight_icao"), F.lit(states)).alias("share")
+    wanted = polled.where(counts).select(*FLIGHT_KEY, "flight_status", "run_date", "page_id", "pos", "polled", share)
+    return wanted.groupBy("flight_date", "share").applyInPandasWithState(
+        follow, ALERTS, "flights string", "append", GroupStateTimeout.EventTimeTimeout
+    )
 
 
 def run_silent_flights(records: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
