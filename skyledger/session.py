@@ -10,6 +10,7 @@ folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def source_folder(spark: SparkSession, source: str, name: str) -> str:
+    """Output folder of job ``name`` over ``source``: one per source, so that runs
+    over different inputs never continue each other."""
+    return f"{output_root(spark)}/{name}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder, in order; none if there is no such folder."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in files.listStatus(at)) if files.exists(at) else []
+
+
 _scratch: set[str] = set()
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.schemas import FLIGHT_STATUS, STATUS_COLUMNS
+from skyledger.session import folder_names
 from skyledger.sources.status_json import flatten_pages, unusable_pages, with_parsed_body
 from skyledger.streaming.sinks import write_batch
 from skyledger.streaming.state import start_batches
@@ -57,8 +58,7 @@ class LandedTable:
         return self._hadoop.Path(f"{self.path}/{name}")
 
     def _names(self, folder: str) -> list[str]:
-        at = self._at(folder)
-        return sorted(f.getPath().getName() for f in self._files.listStatus(at)) if self._files.exists(at) else []
+        return folder_names(self.spark, f"{self.path}/{folder}")
 
     def _current(self) -> Compaction:
         done = [n for n in self._names("_compactions") if n.endswith(".json")]

@@ -8,8 +8,12 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.plans import airports, delay_star, publish, star_refresh
+from skyledger.plans.delay_history import merge_months
+from skyledger.session import stored
+from skyledger.sources.delay_csv import parse_delay_csv_lines
 from skyledger.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -90,6 +94,54 @@ def test_refresh_keeps_keys(spark):
     assert facts[0].count() == expected.count()
 
 
+def _folder(spark, downloads: str) -> str:
+    """A data folder with the odd history and the downloads that meet a condition; calls share the folder."""
+    folder = f"{spark.conf.get('spark.skyledger.outputDir')}/refreshed"
+    odd = data_dir("odd")
+    read_table(spark, odd, "delay_stats").write.mode("overwrite").parquet(f"{folder}/delay_stats.parquet")
+    read_table(spark, odd, "delay_csv_lines").where(downloads).write.mode("overwrite").parquet(f"{folder}/delay_csv_lines.parquet")
+    return folder
+
+
+def test_refreshes_with_other_downloads_keep_all_keys(spark):
+    names = [r[0] for r in read_table(spark, data_dir("odd"), "delay_csv_lines").select("file_name").distinct().orderBy("file_name").collect()]
+    given: dict = {}
+    for part in (names[: len(names) // 2], names[len(names) // 2 :], names):
+        quoted = ", ".join(f"'{n}'" for n in part)
+        fact = star_refresh.delay_star_refresh(spark, _folder(spark, f"file_name in ({quoted})"))
+        assert fact.count() > 0
+        for dim in (delay_star.DIM_TIME, delay_star.DIM_CARRIER, delay_star.DIM_AIRPORT):
+            members = {(dim.name, *r[:2]): r[2] for r in spark.table(f"aviation.{dim.name}").collect()}
+            assert len(set(members.values())) == len(members)
+            assert all(members[k] == v for k, v in given.items() if k[0] == dim.name)
+            given |= members
+
+
+def test_monthly_runs_continue_each_other(spark):
+    folder = data_dir("odd")
+    found = star_refresh.delay_star_monthly_runs(spark, folder)
+    rows = sorted(map(repr, found.collect()))
+    assert sorted(map(repr, star_refresh.delay_star_monthly_runs(spark, folder).collect())) == rows
+    landed, lines = read_table(spark, folder, "delay_stats"), read_table(spark, folder, "delay_csv_lines")
+    downloads = sorted({r[0].rsplit("_", 1)[0] for r in lines.select("file_name").distinct().collect()})
+    history = landed
+    expected: dict = {}
+    for name in [None, *downloads]:
+        if name:
+            parsed = parse_delay_csv_lines(lines.where(F.col("file_name").startswith(name + "_")))
+            history = stored(merge_months(history, parsed.rows), "history")
+        clean = delay_star.clean_delay_causes(history)
+        for dim in (delay_star.DIM_TIME, delay_star.DIM_CARRIER, delay_star.DIM_AIRPORT):
+            known = {k[1:] for k in expected if k[0] == dim.name}
+            new = {tuple(r) for r in clean.select(*dim.columns).distinct().collect()} - known
+            for i, member in enumerate(sorted(new, key=lambda m: [(v is not None, v.encode() if isinstance(v, str) else v or 0) for v in m]), len(known) + 1):
+                expected[(dim.name, *member)] = (i, name)
+    got = {(r.table_name, r.member_1, r.member_2): (r.member_key, r.added_by) for r in found.collect()}
+    assert got == {(k[0], *(None if v is None else str(v) for v in k[1:])): v for k, v in expected.items()}
+    fact_rows = delay_star.delay_star_rows(delay_star.clean_delay_causes(history))
+    assert found.where("table_name = 'dim_timeper_tab'").agg({"fact_rows": "sum"}).first()[0] == fact_rows.count()
+
+
 def test_published_stars_are_sound(spark):
     links = publish.published_star_check(spark, data_dir("odd")).collect()
     assert len(links) == 9 and all(r.orphan_rows == r.repeated_keys == 0 and r.fact_rows > 0 for r in links)

@@ -12,6 +12,7 @@ from zoneinfo import ZoneInfo
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.plans import status_pages
 from skyledger.schemas import FLIGHT_STATUS, STATUS_COLUMNS, STATUS_RECORD_PATHS
@@ -208,3 +209,26 @@ def test_landing_is_idempotent_and_quarantines(spark):
     assert landed.exceptAll(expected).count() == 0 and expected.exceptAll(landed).count() == 0
     quarantined = {r.page_id for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert quarantined == {p["page_id"] for p in _pages("odd") if _outcome(p)[0] != "ok"}
+
+
+def test_landing_takes_no_job_for_each_day(spark):
+    pages = spark.read.parquet(f"{data_dir('sf0.01')}/status_pages.parquet").persist()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = []
+    for i, last in enumerate(("2025-01-20", "2025-12-31")):
+        spark.sparkContext.setJobGroup(f"landing-{i}", "landing")
+        status_pages.land_pages(pages.where(f"fetched_at < '{last}'"), "UTC", tempfile.mkdtemp(prefix="landing-"))
+        jobs.append(len(tracker.getJobIdsForGroup(f"landing-{i}")))
+    assert jobs[1] <= jobs[0] + 2
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_days_that_lose_their_rows_are_emptied(spark):
+    pages = spark.read.parquet(f"{data_dir('sf0.01')}/status_pages.parquet")
+    out = tempfile.mkdtemp(prefix="landing-")
+    status_pages.land_pages(pages, "UTC", out)
+    broken = pages.withColumn("http_status", F.when(F.month("fetched_at") == 3, 500).otherwise(F.col("http_status")).cast("int"))
+    status_pages.land_pages(broken, "UTC", out)
+    landed = spark.read.schema(FLIGHT_STATUS).parquet(f"{out}/flight_status").select(*STATUS_COLUMNS)
+    expected = flatten_pages(broken, "UTC")
+    assert landed.exceptAll(expected).count() == 0 and landed.count() == expected.count() > 0
