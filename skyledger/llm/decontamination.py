@@ -14,6 +14,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -23,12 +24,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import balanced
+from skyledger.session import stored
 from skyledger.sources.tables import read_table
 
 THRESHOLD = 0.75
 OVERLAP = 0.8
 SHINGLE_WORDS = 5
-#: Items of one index; a larger benchmark gets several, so none outgrows a broadcast.
+#: Items of one index; a larger benchmark gets several, so none outgrows a broadcast. All weigh words alike.
 INDEX_ITEMS = 50_000
 BLOCKS = 32
 _K1, _B = 1.2, 0.75
@@ -53,22 +55,43 @@ def _held(part: list[str], passage: list[str]) -> float:
     return len(wanted & there) / len(wanted) if wanted else 1.0
 
 
+@dataclass(frozen=True)
+class Benchmark:
+    """What the weights of all items depend on, whichever index they are in."""
+
+    items: int
+    usual: float  # mean number of words
+    longest: int
+    holders: dict[str, int]  # items that have a word
+
+    @staticmethod
+    def of(rows: list[tuple[int, str | None, str | None]]) -> Benchmark:
+        texts = [words(r[1] or "") + words(r[2] or "") for r in rows]
+        lengths = [len(t) for t in texts]
+        return Benchmark(len(rows), sum(lengths) / max(1, len(rows)), max(lengths, default=0), Counter(w for t in texts for w in set(t)))
+
+
 class ItemIndex:
-    """BM25 index of ``(item_id, question, answer)`` rows; null parts count as empty."""
+    """BM25 index of ``(item_id, question, answer)`` rows; null parts count as empty.
+
+    The rows may be some of a benchmark's items; their weights follow all of them.
+    """
 
-    def __init__(self, rows: list[tuple[int, str | None, str | None]], threshold: float = THRESHOLD):
+    def __init__(
+        self, rows: list[tuple[int, str | None, str | None]], threshold: float = THRESHOLD, whole: Benchmark | None = None
+    ):
+        whole = whole or Benchmark.of(rows)
         self.threshold = threshold
         self.ids = [r[0] for r in rows]
         self.parts = [(words(r[1] or ""), words(r[2] or "")) for r in rows]
         texts = [Counter(q + a) for q, a in self.parts]
         lengths = [sum(t.values()) for t in texts]
-        self.span = max(lengths, default=0)
-        usual = max(1.0, sum(lengths) / max(1, len(lengths)))
-        holders = Counter(w for t in texts for w in t)
+        self.span = whole.longest
+        usual, holders = max(1.0, whole.usual), whole.holders
         found: defaultdict[str, list[tuple[int, float]]] = defaultdict(list)
         for item, (text, length) in enumerate(zip(texts, lengths, strict=True)):
             weights = {
-                w: math.log(1 + (len(rows) - holders[w] + 0.5) / (holders[w] + 0.5))
+                w: math.log(1 + (whole.items - holders[w] + 0.5) / (holders[w] + 0.5))
                 * n * (_K1 + 1) / (n + _K1 * (1 - _B + _B * length / usual))
                 for w, n in text.items()
             }
@@ -116,9 +139,8 @@ class ItemIndex:
             cursors = [c for c in cursors if c[0] is not None]
         return found
 
-    def matches(self, text: str) -> list[dict]:
-        """The items that a text contains, each with its best passage's figures."""
-        own = words(text)
+    def matches(self, own: list[str]) -> list[dict]:
+        """The items that a text with the words ``own`` contains, each with its best passage's figures."""
         if not own or not self.span:
             return []
         terms = np.fromiter(map(self.terms.get, own, repeat(0)), np.int32, len(own))
@@ -143,32 +165,58 @@ class ItemIndex:
         return list(best.values())
 
 
-def index_items(items: DataFrame) -> list[Broadcast]:
-    """Broadcast indexes of ``items(item_id, question, answer)``, each of about INDEX_ITEMS rows at most."""
-    shards = -(-items.count() // INDEX_ITEMS)
-    parts = (items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(shards)) == i) for i in range(shards))
-    context = items.sparkSession.sparkContext
-    return [
-        context.broadcast(ItemIndex([tuple(r) for r in part.select("item_id", "question", "answer").collect()]))
-        for part in parts
-    ]
+def _lower_words(text: Column) -> Column:
+    """The words of a text column, as :func:`words` finds them."""
 
+    def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([words(t) for t in texts.fill_null("").to_pylist()], pa.list_(pa.string()))
+
+    split.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(split, "array<string>")(text)
 
-def benchmark_matches(text: Column | str, indexes: list[Broadcast]) -> Column:
-    """The benchmark items that a text contains: an array of structs, empty for a null text."""
 
-    def search(index: Broadcast) -> Column:
-        def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                whole = pa.RecordBatch.from_arrays([texts.fill_null("")], ["text"])
-                found = [index.value.matches(t) for part in balanced(whole, "text") for t in part[0].to_pylist()]
-                yield pa.array(found, pa.list_(_MATCH))
+def index_items(items: DataFrame, index_rows: int = INDEX_ITEMS) -> list[Broadcast]:
+    """Broadcast indexes of ``items(item_id, question, answer)``, each of about ``index_rows`` rows at most.
 
-        match.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-        return F.arrow_udf(match, "array<struct<item_id: long, score: double, question: double, answer: double>>")(text)
+    How rare a word is, and how long items are, is counted once over all items,
+    so scores do not depend on the number of indexes.
+    """
+    context = items.sparkSession.sparkContext
+    whole = F.concat(_lower_words(F.col("question")), _lower_words(F.col("answer")))
+    split = stored(items.select("item_id", "question", "answer", whole.alias("words")), "benchmark-items")
+    count, usual, longest = split.agg(F.count(F.lit(1)), F.mean(F.size("words")), F.max(F.size("words"))).first()
+    shards = -(-count // index_rows)
+    split = split.withColumn("shard", F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(max(1, shards))))
+    held = split.select("shard", F.explode(F.array_distinct("words")).alias("word"))
+    holders = stored(held.groupBy("word").agg(F.count(F.lit(1)).alias("items")), "word-holders")
+    indexes = []
+    for shard in range(shards):
+        rows = split.where(F.col("shard") == shard).select("item_id", "question", "answer").collect()
+        known = holders.join(held.where(F.col("shard") == shard), "word", "left_semi").collect()
+        index = ItemIndex([tuple(r) for r in rows], whole=Benchmark(count, usual, longest, {r.word: r["items"] for r in known}))
+        indexes.append(context.broadcast(index))
+    return indexes
 
-    none = F.expr("cast(array() as array<struct<item_id: long, score: double, question: double, answer: double>>)")
-    return F.concat(none, *map(search, indexes))
+
+def benchmark_matches(text: Column | str, indexes: list[Broadcast]) -> Column:
+    """The benchmark items that a text contains: an array of structs, empty for a null text.
+
+    Every text is read once, whatever the number of indexes. Items that occur
+    twice in a benchmark are found twice.
+    """
+
+    def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            whole = pa.RecordBatch.from_arrays([texts.fill_null("")], ["text"])
+            found = []
+            for part in balanced(whole, "text"):
+                for own in map(words, part[0].to_pylist()):
+                    found.append([m for index in indexes for m in index.value.matches(own)])
+            yield pa.array(found, pa.list_(_MATCH))
+
+    match.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(match, "array<struct<item_id: long, score: double, question: double, answer: double>>")(text)
 
 
 def questions_and_answers(benchmark: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ even that is far above what known texts of the language reach.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +29,9 @@ DISCOUNT = 0.75
 EXCESS = 0.6  # share by which a text's entropy may exceed its language's before it is rejected
 UNKNOWN = "und"
 WORD_BLOCK = 20_000  # distinct words scored at once, which bounds the memory for their characters
-_WORD = re.compile(r"[^\W\d_]+")
+#: Number signs such as ² and ½, which count as word characters but are no letters.
+_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_WORD = re.compile(rf"[^\W\d_{_SIGNS}]+")
 _FACTORS = np.cumprod(np.full(ORDER, 0x9E3779B97F4A7C15, np.uint64))
 
 

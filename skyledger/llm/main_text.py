@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import html
 import json
-import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import asdict, dataclass, field
 from functools import lru_cache
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +33,7 @@ MOST = 0.9  # share of the varying text by which an element holds the article
 _HIDDEN = "script style template noscript iframe object svg math textarea select title"
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|$)|<({'|'.join(_HIDDEN.split())})\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?][^>]*>|</?[a-z][^<>]*$""",
+    r"""|<(/?)([a-z][a-z0-9:-]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>|</?[a-z][^<>]*$""",
     re.DOTALL | re.IGNORECASE,
 )
 _MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -56,6 +56,11 @@ _OTHER_MARKS = set(
     "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo "
     "related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say nothing about what a part is.
+_PLAIN_MARKS = set(
+    "area bar block body box button buttons container content form group icons inner item items link links list "
+    "message outer panel post posts row section signup slot text title top bottom wrap wrapper".split()
+)
 
 
 @dataclass(frozen=True)
@@ -63,17 +68,13 @@ class Wrapper:
     """How to read the pages of a host."""
 
     path: str = "html"
-    holders: tuple[str, ...] = ()  # paths of elements that hold the article in spite of their class names
-    repeated: tuple[tuple[str, str], ...] = ()  # path and text of blocks that all pages have
+    holder: str = ""  # path of the innermost element with most of the varying text; none down to it is a part beside the article
+    repeated: tuple[int, ...] = ()  # keys of blocks that all pages have
 
     @staticmethod
     @lru_cache(1000)
     def of(text: str) -> Wrapper:
-        return Wrapper(**{k: v if isinstance(v, str) else tuple(map(_frozen, v)) for k, v in json.loads(text).items()})
-
-
-def _frozen(value: str | list[str]) -> str | tuple[str, ...]:
-    return value if isinstance(value, str) else tuple(value)
+        return Wrapper(**{k: tuple(v) if isinstance(v, list) else v for k, v in json.loads(text).items()})
 
 
 @dataclass
@@ -99,7 +100,20 @@ def parse(page: str) -> Node:
     """The page's elements as a tree; missing and stray end tags are put right as browsers do."""
     root = Node("html")
     stack, last = [root], 0
+    open_: Counter[str] = Counter()  # open elements by tag: most end tags that match nothing need no search
     found_tags: set[str] = set()
+
+    def close(tags: set[str], bounds: Container[str] = ()) -> None:
+        """End the innermost open element of ``tags``, unless one of ``bounds`` lies within it."""
+        if any(open_[t] for t in tags):
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i].tag in tags:
+                    open_.subtract(n.tag for n in stack[i:])
+                    del stack[i:]
+                    return
+                if stack[i].tag in bounds:
+                    return
+
     for found in _TOKEN.finditer(page):
         if found.start() > last:
             stack[-1].parts.append(html.unescape(page[last : found.start()]))
@@ -109,16 +123,14 @@ def parse(page: str) -> Node:
             continue
         tag = tag.lower()
         if end:
-            at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if at:
-                del stack[at:]
+            close({tag})
             continue
         if tag in ("html", "body"):
             continue
         if tag in _BLOCKS:
-            _close(stack, {"p"}, {"table", "td", "th", "div", "article", "section", "li", "blockquote"})
+            close({"p"}, {"table", "td", "th", "div", "article", "section", "li", "blockquote"})
         if tag in _ENDED_BY:
-            _close(stack, _ENDED_BY[tag], _BOUNDS[tag])
+            close(_ENDED_BY[tag], _BOUNDS[tag])
         marks = [(m[0].lower(), "".join(m[1:]).lower().replace("/", " ")) for m in _MARKS.findall(rest)] if rest else []
         classes = " ".join(sorted({w for kind, value in marks if kind == "class" for w in value.split()}))
         node = Node(tag, classes, " ".join(value for _, value in marks))
@@ -129,27 +141,27 @@ def parse(page: str) -> Node:
                 holder.holds_article = True
         if tag not in _VOID and not rest.endswith("/"):
             stack.append(node)
+            open_[tag] += 1
     stack[-1].parts.append(html.unescape(page[last:]))
     return root
 
 
-def _close(stack: list[Node], tags: set[str], bounds: set[str]) -> None:
-    for i in range(len(stack) - 1, 0, -1):
-        if stack[i].tag in tags:
-            del stack[i:]
-            return
-        if stack[i].tag in bounds:
-            return
+@lru_cache(10_000)
+def _names_other(marks: str, whole: bool) -> bool:
+    """Whether a class name, id or role has a word of a part beside the article, or with ``whole`` says nothing else."""
+    names = [{w for w in re.split(r"[^a-z]+", name) if w} for name in marks.split()]
+    return any(words & _OTHER_MARKS and (not whole or words <= _OTHER_MARKS | _PLAIN_MARKS) for words in names)
 
 
 def is_other(node: Node, in_article: bool) -> bool:
     """Whether an element is a part beside the article; an article's own header belongs to it.
 
-    Class names such as ``has-sidebar`` also stand on what holds the article, so they do not count there.
+    Class names such as ``has-sidebar`` also stand on what holds the article, so they do not count there. Within
+    an article a single word does not decide: ``share-buttons`` are another part, a ``share-price`` is not.
     """
     if node.repeated or node.tag in _OTHER_TAGS or node.tag == "header" and not in_article:
         return True
-    return bool(node.marks) and not node.holds_article and not _OTHER_MARKS.isdisjoint(re.split(r"[^a-z]+", node.marks))
+    return bool(node.marks) and not node.holds_article and _names_other(node.marks, in_article)
 
 
 def blocks(node: Node) -> list[str]:
@@ -216,13 +228,31 @@ def matched(a: Node, b: Node) -> list[tuple[Node, Node]]:
     return pairs
 
 
-def _with_paths(root: Node) -> Iterator[tuple[Node, list[str]]]:
-    """All nodes outside elements that never are an article, each with the names down to it."""
-    work = [(root, [root.name])]
-    while work:
-        node, path = work.pop()
-        yield node, path
-        work.extend((n, [*path, n.name]) for n in node.nodes if n.tag not in _OTHER_TAGS)
+class _Places:
+    """The places of nodes, numbered; nodes of several pages share one if the names down to them are equal."""
+
+    def __init__(self, root: str):
+        self._numbers: dict[tuple[int, str], int] = {}
+        self.names, self.parents = [root], [0]
+
+    def below(self, parent: int, name: str) -> int:
+        found = self._numbers.setdefault((parent, name), len(self.names))
+        if found == len(self.names):
+            self.names.append(name)
+            self.parents.append(parent)
+        return found
+
+    def innermost(self, amounts: Counter[int], share: float) -> list[str]:
+        """Names down to the innermost place that, with all below it, has ``share`` of the amounts."""
+        total = Counter(amounts)
+        for place in range(len(self.names) - 1, 0, -1):  # parents have smaller numbers
+            total[self.parents[place]] += total[place]
+        place = max((i for i in range(len(self.names)) if total[0] and total[i] >= share * total[0]), default=0)
+        path = [self.names[place]]
+        while place:
+            place = self.parents[place]
+            path.append(self.names[place])
+        return path[::-1]
 
 
 def induced_wrapper(pages: list[str]) -> Wrapper:
@@ -245,39 +275,54 @@ def induced_wrapper(pages: list[str]) -> Wrapper:
         # A slot without a counterpart on other pages varies as well.
         return len(seen.get(same.get(id(node), id(node)), ())) != 1
 
-    weight: Counter[str] = Counter()
+    places, sizes = _Places(first.name), Counter[int]()
     for tree in trees:
-        for node, path in _with_paths(tree):
+        work = [(tree, 0)]
+        while work:
+            node, place = work.pop()
             if (size := len(_own_text(node))) and varies(node):
-                weight.update({"/".join(path[: i + 1]): size for i in range(len(path))})
-    holders = tuple(p for p, n in weight.items() if n >= MOST * weight[first.name] and p.rsplit("/", 1)[-1].split(".")[0] in _CONTAINERS)
-    slots: list[list[str]] = []
+                sizes[place] += size
+            work.extend((n, places.below(place, n.name)) for n in node.nodes if n.tag not in _OTHER_TAGS)
+    holder = "/".join(places.innermost(sizes, MOST)) if sizes else ""
+    slots = Counter[int]()
     for tree in trees:
-        _mark_holders(tree, holders)
-        work = [(tree, [tree.name], False)]
+        _mark_holders(tree, holder)
+        work = [(tree, 0, False)]
         while work:
-            node, path, inside = work.pop()
+            node, place, inside = work.pop()
             inside = inside or node.tag in ("article", "main")
             if _own_text(node) and varies(node):
-                slots.append(path)
-            work.extend((n, [*path, n.name], inside) for n in node.nodes if not is_other(n, inside))
-    shared = os.path.commonprefix(slots) or [first.name]
+                slots[place] += 1
+            work.extend((n, places.below(place, n.name), inside) for n in node.nodes if not is_other(n, inside))
+    shared = places.innermost(slots, 1)
     tags = [name.split(".")[0] for name in shared]
     articles = [i for i, tag in enumerate(tags) if tag in ("article", "main")]
     last = articles[-1:] or [i for i, tag in enumerate(tags) if tag in _CONTAINERS][-1:] or [0]
     path = "/".join(shared[: last[0] + 1])
-    repeated = set.intersection(*({(p, t) for _, p, t in _inner_blocks(tree, path)} for tree in trees))
-    return Wrapper(path, holders, tuple(sorted(repeated)) if len(trees) >= REPEATING_PAGES else ())
+    if len(trees) < REPEATING_PAGES:
+        return Wrapper(path, holder)
+    return Wrapper(path, holder, tuple(sorted(set.intersection(*({key for _, key in _block_keys(t, path)} for t in trees)))))
 
 
-def _inner_blocks(root: Node, wrapper: str) -> Iterator[tuple[Node, str, str]]:
-    """Every block element with text inside the wrapper, lists and tables as a whole: (node, path, text)."""
-    work = [(n, f"{wrapper}/{n.name}") for f in _at(root, wrapper) for n in f.nodes]
-    while work:
-        node, path = work.pop()
-        if node.tag in _BLOCKS and (text := "\n".join(blocks(node))):
-            yield node, path, text
-        work.extend((n, f"{path}/{n.name}") for n in node.nodes if n.tag not in _ITEMS)
+def _digest(*parts: bytes) -> bytes:
+    return blake2b(b"".join(parts), digest_size=8).digest()
+
+
+def _block_keys(root: Node, wrapper: str) -> Iterator[tuple[Node, int]]:
+    """Every block element with text inside the wrapper, with a key of its place and text; lists and tables count as a whole."""
+    article = any(name.split(".")[0] in ("article", "main") for name in wrapper.split("/"))
+    for top in _at(root, wrapper):
+        order = [(top, b"", article, False)]  # node, key of its place, within an article, within a list or table
+        for node, place, inside, item in order:  # grows as it is read
+            inside = inside or node.tag in ("article", "main")
+            order.extend((n, _digest(place, n.name.encode()), inside, item or n.tag in _ITEMS) for n in node.nodes if not is_other(n, inside))
+        texts: dict[int, bytes] = {}  # from the leaves up, so that no text is read twice
+        for node, place, _, item in reversed(order):
+            own = (" ".join(p.split()).encode() if isinstance(p, str) else texts.get(id(p), b"") for p in node.parts)
+            if found := b"\0".join(filter(None, own)):
+                texts[id(node)] = _digest(found)
+                if node is not top and node.tag in _BLOCKS and not item:
+                    yield node, int.from_bytes(_digest(place, found))
 
 
 def _at(root: Node, path: str) -> list[Node]:
@@ -287,10 +332,13 @@ def _at(root: Node, path: str) -> list[Node]:
     return found
 
 
-def _mark_holders(root: Node, holders: tuple[str, ...]) -> None:
-    for path in holders:
-        for node in _at(root, path):
-            node.holds_article = True
+def _mark_holders(root: Node, path: str) -> None:
+    """Mark what can hold an article on the way down ``path``."""
+    found = [root] if path else []
+    for name in [*path.split("/")[1:], ""]:
+        for node in found:
+            node.holds_article = node.holds_article or node.tag in _CONTAINERS
+        found = [n for f in found for n in f.nodes if n.name == name]
 
 
 def _own_text(node: Node) -> str:
@@ -300,9 +348,9 @@ def _own_text(node: Node) -> str:
 def main_text(page: str, wrapper: Wrapper) -> str:
     """The page's blocks inside the wrapper, one a line; of the whole page where the wrapper finds no text."""
     root = parse(page)
-    _mark_holders(root, wrapper.holders)
+    _mark_holders(root, wrapper.holder)
     if wrapper.repeated:
-        for node in [n for n, *found in _inner_blocks(root, wrapper.path) if tuple(found) in wrapper.repeated]:
+        for node in [n for n, key in _block_keys(root, wrapper.path) if key in wrapper.repeated]:
             node.repeated = True
     text = "\n".join(b for f in _at(root, wrapper.path) for b in blocks(f))
     return text or "\n".join(blocks(root))
@@ -333,8 +381,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Rows ``(page_id, url, text)``, one for each row of ``pages(page_id, url, html)``.
 
     A wrapper is learned for each host from SAMPLE_PAGES pages picked by a hash;
-    pages without a usable URL share one. A null page has an empty text.
-    Repeated rows come back repeated, other columns are left out.
+    pages without a usable URL share one. Blocks that all sampled pages of a host
+    repeat are left out if there are REPEATING_PAGES different ones at least, as
+    fewer may be copies of each other. A null page has an empty text. Repeated
+    rows come back repeated, other columns are left out, and an empty table gives
+    no row. Time grows with a page's length, however deep its elements are nested.
     """
     pages = pages.select("page_id", "url", "html").withColumn("host", _host("url"))
     sample = hashed_sample(pages.where("html is not null"), "host", ["page_id", "url"], SAMPLE_PAGES)

@@ -93,3 +93,26 @@ def test_items_are_found_wherever_they_stand(spark):
     found = df.select("doc_id", benchmark_matches("text", index_items(items)).alias("m")).collect()
     assert {r.doc_id: [m.item_id for m in r.m] for r in found} == {i: [1] if i < 4 else [] for i in range(len(texts))}
     assert df.select(benchmark_matches("text", index_items(items.where("false")))).count() == len(texts)
+
+
+def test_matches_do_not_depend_on_the_number_of_indexes(spark):
+    rng = random.Random(8)
+    vocabulary = [f"w{i}" for i in range(400)]
+    items = [(i, " ".join(rng.choices(vocabulary[: rng.choice([40, 400])], k=rng.randint(6, 30))), " ".join(rng.choices(vocabulary, k=rng.randint(1, 9)))) for i in range(60)]
+    items += [(60, None, None), items[3]]
+    texts = []
+    for _, question, answer in items[:60]:  # changed copies, so that some score close to the threshold
+        words = f"{question} {answer}".split()
+        for i in range(0, len(words), rng.choice([9, 12, 30])):
+            words[i] = "other"
+        texts.append(" ".join([*rng.choices(vocabulary, k=50), *words, *rng.choices(vocabulary, k=900)]))
+    texts.append(" ".join(rng.choices(vocabulary, k=60_000)) + f" {items[3][1]} {items[3][2]}")
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table = spark.createDataFrame(items, "item_id long, question string, answer string")
+    found = []
+    for rows in (1000, 7):
+        indexes = index_items(table, rows)
+        matches = df.select("doc_id", benchmark_matches("text", indexes).alias("m")).collect()
+        found.append((len(indexes), {r.doc_id: sorted((m.item_id, round(m.score, 9), m.question, m.answer) for m in r.m) for r in matches}))
+    assert found[0][0] == 1 and found[1][0] == 9 and found[0][1] == found[1][1]
+    assert 10 < sum(map(bool, found[0][1].values())) and [m[0] for m in found[0][1][60]].count(3) == 2

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from skyledger.llm.main_text import extract_main_text
+from skyledger.llm.main_text import extract_main_text, induced_wrapper, main_text
 from skyledger.llm.neighbours import nearest_neighbours
 from skyledger.llm.pseudonyms import pseudonymized
 
@@ -65,6 +66,33 @@ def test_main_text_without_repeated_blocks(spark):
     assert found["box"] == [f"Head {i}\nFirst {i}\nLast word {i}" for i in range(9)]
 
 
+def test_main_text_with_stray_quotes(spark):
+    pages = [
+        '<article><p title="5" tall">First paragraph</p><p class="x">Second</p></article>',
+        "<article><p data-x=it's>First</p><p>It's second</p><p>Third</p></article>",
+        '<article><p title="a > b">One</p><p title=\'"\'>Two</p><p title="never ends>Three</p></article>',
+    ]
+    found = texts_of(spark, {f"q{i}": [page] for i, page in enumerate(pages)})
+    assert [t for (t,) in found.values()] == ["First paragraph\nSecond", "First\nIt's second\nThird", "One\nTwo\nThree"]
+
+
+def test_main_text_of_deep_pages():
+    for tag in ("div", "b"):
+        pages = [f"<{tag}>" * 5000 + f"<p>Deep text {i}</p>" + f"</{tag}>" * 4999 + f"<p>Last {i}</p>" for i in range(6)]
+        began = time.perf_counter()
+        wrapper = induced_wrapper(pages)
+        texts = [main_text(page, wrapper) for page in pages]
+        assert texts == [f"Deep text {i}\nLast {i}" for i in range(6)]
+        assert time.perf_counter() - began < 6  # under a second for each page
+
+
+def test_main_text_keeps_names_with_a_word_of_other_parts(spark):
+    page = ("<article><h1>Head {0}</h1><div class='share-price'>Up {0} %</div><div class='share-buttons'>Send {0}</div>"
+            "<p class=related-work>Earlier work {0}</p><div class='cookie-notice'>We use {0}</div></article>")
+    found = texts_of(spark, {"one": [page.format(0)], "six": [page.format(i) for i in range(6)]})
+    assert all(t == f"Head {i}\nUp {i} %\nEarlier work {i}" for texts in found.values() for i, t in enumerate(texts))
+
+
 def luhn(digits: str) -> bool:
     return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
 

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 
-from skyledger.llm.language import fit_identifier, language_of
+from skyledger.llm.language import DISCOUNT, ORDER, fit_identifier, kneser_ney, language_of
 from skyledger.llm.ngram_scores import learned_weights, score_texts
 
 
@@ -25,7 +25,7 @@ def test_language_of_held_out_texts(spark):
     learn = spark.createDataFrame([*rows, (900, None, "aa"), (901, "no label", None)], "doc_id long, text string, lang string")
     shared = spark.sparkContext.broadcast(fit_identifier(learn))
     asked = [(i, invented(kinds[k], rng, 8), k) for i, k in enumerate(sorted(kinds) * 40)]
-    asked += [(900, None, "und"), (901, "", "und"), (902, "12 34 !?", "und")]
+    asked += [(900, None, "und"), (901, "", "und"), (902, "12 34 !?", "und"), (903, "10² ½ 5 Ⅷ", "und")]
     df = spark.createDataFrame(asked, "doc_id long, text string, lang string")
     found = df.select("*", language_of("text", shared).alias("found")).collect()
     known = [r for r in found if r.lang != "und"]
@@ -87,3 +87,36 @@ def test_weights_are_learned_from_held_out_counts():
     weights = learned_weights(evidence, 1e-9)
     assert np.allclose(weights.sum(axis=1), 1)
     assert abs(weights[3][0] - 0.5) < 0.02 and weights[3][1] > 0.45
+
+
+def test_character_model_against_the_formulas():
+    words = {" anna ": 3, " ann ": 2, " banana ": 5, " nab ": 1}
+    counts = Counter()
+    for word, n in words.items():
+        for end in range(2, len(word) + 1):
+            counts[word[max(0, end - ORDER) : end]] += n
+
+    def count(gram: str) -> int:
+        """Occurrences of the longest n-grams and of a word's first letters, else the letters that come before."""
+        before = {x for x in " abn" if len(gram) < ORDER and count(x + gram)}
+        return counts[gram] + len(before)
+
+    letters = [x for x in " abn" if count(x)]
+
+    def chance(gram: str) -> float:
+        if not gram:
+            return 1 / (len(letters) + 1)
+        after = [count(gram[:-1] + x) for x in " abn"]
+        if not sum(after):
+            return chance(gram[1:])
+        rest = DISCOUNT * sum(n > 0 for n in after) / sum(after)
+        return max(count(gram) - DISCOUNT, 0) / sum(after) + rest * chance(gram[1:])
+
+    models = kneser_ney(pd.DataFrame([("x", g, n) for g, n in counts.items()], columns=["lang", "gram", "n"]))
+    asked = ["anna", "banabba", "n", "zan"]
+    found, length = models.word_scores(asked)
+    for word, score in zip(asked, found[:, 0], strict=True):
+        padded = f" {word} "
+        expected = sum(math.log(chance(padded[max(0, end - ORDER) : end])) for end in range(2, len(padded) + 1))
+        assert math.isclose(score, expected, rel_tol=1e-5)
+    assert length.tolist() == [len(w) + 1 for w in asked]
