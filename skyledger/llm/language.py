@@ -10,7 +10,6 @@ even that is far above what known texts of the language reach.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,12 +28,18 @@ DISCOUNT = 0.75
 EXCESS = 0.6  # share by which a text's entropy may exceed its language's before it is rejected
 UNKNOWN = "und"
 WORD_BLOCK = 20_000  # distinct words scored at once, which bounds the memory for their characters
-#: Number signs such as ² and ½, which count as word characters but are no letters.
-_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-_WORD = re.compile(rf"[^\W\d_{_SIGNS}]+")
+_WORD = re.compile(r"[^\W\d_]+")
 _FACTORS = np.cumprod(np.full(ORDER, 0x9E3779B97F4A7C15, np.uint64))
 
 
+def letter_words(text: str) -> list[str]:
+    """Runs of letters in lower case. Number signs such as ² and ½ count as word characters, but are none."""
+    found = _WORD.findall(text.lower())
+    if all(map(str.isalpha, found)):
+        return found
+    return [w for run in found for w in "".join(c if c.isalpha() else " " for c in run).split()]
+
+
 @dataclass(frozen=True)
 class CharacterModels:
     """Log-probabilities of character n-grams: a row for each hash, a column for each language."""
@@ -132,7 +137,7 @@ def kneser_ney(counts: pd.DataFrame) -> CharacterModels:
 
 def text_entropies(models: CharacterModels, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """(nats per character of each text in each language, characters of each text); texts without letters have 0."""
-    codes, counts, words = word_codes([_WORD.findall(t.lower()) for t in texts])
+    codes, counts, words = word_codes([letter_words(t) for t in texts])
     total, length = np.zeros((len(texts), len(models.languages))), np.zeros(len(texts))
     if words and models.languages:
         blocks = [models.word_scores(words[i : i + WORD_BLOCK]) for i in range(0, len(words), WORD_BLOCK)]

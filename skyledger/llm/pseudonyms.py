@@ -13,16 +13,25 @@ is permuted, and the pieces are joined again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import secrets
+import warnings
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.sources.tables import read_table
 
-KEY_CONF = "spark.skyledger.pseudonymKey"
+KEY_CONF = "spark.skyledger.pseudonymSecret"  # Spark keeps settings with "secret" in their names out of its logs
 ROUNDS = 8
 _DIGITS = "0123456789"
 _HEX = "0123456789abcdef"
 _NAME = "abcdefghijklmnopqrstuvwxyz0123456789"
+#: Letters of other alphabets that stay within theirs.
+_ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿßœšž"
+_GREEK = "αβγδεζηθικλμνξοπρστυφχψω"
+_CYRILLIC = "абвгдежзийклмнопрстуфхцчшщъыьэюяёєії"
+_SECRET = "__pseudonym_secret"
 _FIRST_DAY, _DAY_HALVES = "1900-01-01", (270, 271)  # up to the year 2100
 
 _MAIL = r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
@@ -67,16 +76,22 @@ def _feistel(left: str, right: str, shift, result: str) -> str:
     )
 
 
-def _permuted_text(value: str, alphabet: str, key: str) -> str:
-    """Permute strings of one length; characters outside ``alphabet`` stay."""
+def _permuted_text(value: str, alphabets: list[str], key: str) -> str:
+    """Permute strings of one length; every character stays in its alphabet.
+
+    With several alphabets, letters of none of them become some of the first.
+    """
 
     def shift(own: str, other: str, _: int) -> str:
         amount = "cast(conv(substr(h, pmod(4 * j, 60) + 1, 4), 16, 10) as int)"
-        moved = (
-            f"if(instr('{alphabet}', substr({own}, j, 1)) = 0, substr({own}, j, 1), substr('{alphabet}', "
-            f"(instr('{alphabet}', substr({own}, j, 1)) - 1 + {amount}) % {len(alphabet)} + 1, 1))"
+        letter = f"substr({own}, j, 1)"
+        moved = " ".join(
+            f"when instr('{x}', {letter}) > 0 then substr('{x}', (instr('{x}', {letter}) - 1 + {amount}) % {len(x)} + 1, 1)"
+            for x in alphabets
         )
-        letters = f"array_join(transform(sequence(1, length({own})), j -> {moved}), '')"
+        if len(alphabets) > 1:
+            moved += rf" when {letter} rlike r'\p{{L}}' then substr('{alphabets[0]}', {amount} % {len(alphabets[0])} + 1, 1)"
+        letters = f"array_join(transform(sequence(1, length({own})), j -> case {moved} else {letter} end), '')"
         return f"if({own} = '', '', {_let(f'sha2(concat_ws(chr(0), {key}, i, {other}), 256)', 'h', letters)})"
 
     half = f"(length({value}) div 2)"
@@ -121,8 +136,8 @@ def _pseudonym(key: str) -> str:
     def keyed(kind: str) -> str:
         return f"concat({key}, '{kind}')"
 
-    mail = _let("lower(substring_index(m, '@', 1))", "n", _permuted_text("n", _NAME, keyed("mail")))
-    token = _let("lower(m)", "n", _permuted_text("n", _HEX, keyed("token")))
+    mail = _let("lower(substring_index(m, '@', 1))", "n", _permuted_text("n", [_NAME, _ACCENTED, _GREEK, _CYRILLIC], keyed("mail")))
+    token = _let("lower(m)", "n", _permuted_text("n", [_HEX], keyed("token")))
     octets = "transform(split(m, '[.]'), x -> cast(x as bigint))"
     packed = _let(octets, "o", "((o[0] * 256 + o[1]) * 256 + o[2]) * 256 + o[3]")
     address = _let(
@@ -131,22 +146,30 @@ def _pseudonym(key: str) -> str:
     )
     # A country code stays; the digits after it are permuted.
     country = f"if(m like '+%', regexp_extract({only}, '^({_COUNTRY})', 1), '')"
-    phone = _let(country, "c", f"concat(c, {_let(f'substr({only}, length(c) + 1)', 'n', _permuted_text('n', _DIGITS, keyed('phone')))})")
+    phone = _let(country, "c", f"concat(c, {_let(f'substr({only}, length(c) + 1)', 'n', _permuted_text('n', [_DIGITS], keyed('phone')))})")
     # Country and letters stay, and the check digits follow from the rest.
     account = "replace(m, ' ', '')"
-    moved = _let(f"substr({account}, 5)", "n", _permuted_text("n", _DIGITS, keyed("account")))
+    moved = _let(f"substr({account}, 5)", "n", _permuted_text("n", [_DIGITS], keyed("account")))
     check = f"lpad(cast(98 - {_mod97('concat(b, left(m, 2), 0, 0)')} as string), 2, '0')"
     iban = _let(moved, "b", f"concat({check}, regexp_replace(b, '[^0-9]', ''))")
     valid = _let(f"concat(substr({account}, 5), left(m, 4))", "b", f"{_mod97('b')} = 1")
-    social = _let(only, "n", _permuted_text("n", _DIGITS, keyed("social")))
+    social = _let(only, "n", _permuted_text("n", [_DIGITS], keyed("social")))
     card = _let(
         f"substr({only}, 1, length({only}) - 1)", "n",
-        _let(_permuted_text("n", _DIGITS, keyed("card")), "c", f"concat(c, (10 - {_luhn('concat(c, 0)')}) % 10)"),
+        _let(_permuted_text("n", [_DIGITS], keyed("card")), "c", f"concat(c, (10 - {_luhn('concat(c, 0)')}) % 10)"),
     )
 
     def date(form: str) -> str:
         days = f"datediff(to_date(try_to_timestamp(m, '{form}')), date'{_FIRST_DAY}')"
         moved = _let(days, "n", _permuted_number("cast(n as bigint)", _DAY_HALVES, keyed("date")))
+        if form == "dd/MM/yyyy":
+            # Only days after the 12th are read this way. They are permuted again until they
+            # are such days, so no date can look like one that was read month first.
+            again = f"w = {days} and z = 1 or day(date_add(date'{_FIRST_DAY}', cast(w as int))) <= 12"
+            moved = (
+                f"aggregate(sequence(1, 64), cast({days} as bigint), (w, z) -> "
+                f"if({again}, {_permuted_number('w', _DAY_HALVES, keyed('date'))}, w))"
+            )
         return f"date_format(date_add(date'{_FIRST_DAY}', cast({moved} as int)), '{form}')"
 
     def dated(form: str) -> str:
@@ -173,35 +196,44 @@ def _pseudonym(key: str) -> str:
     return f"case {' '.join(f'when {test} then {value}' for test, value in cases)} else m end"
 
 
-def pseudonymized(column: str, key: str) -> Column:
-    """A text column's ``struct(text, n_changed)``: personal data replaced, and how many values were.
+def pseudonymized(docs: DataFrame, column: str, key: str, count_as: str | None = None) -> DataFrame:
+    """``docs`` with the personal data in a text column replaced.
 
-    ``key`` is the secret that picks the permutations. A null text stays null
-    with 0 values; a text without personal data stays as it is. Numbers and
-    dates that are not valid, such as card numbers with a wrong check digit,
-    are left alone. Dates with slashes are read month first where that is valid.
+    ``count_as`` names a column that gets the number of values replaced. ``key``
+    is the secret that picks the permutations; it reaches the tasks as data and
+    appears in no query plan. A null text stays null with 0 values; a text
+    without personal data stays as it is, and so do repeated rows. Numbers and
+    dates that are not valid, such as card numbers with a wrong check digit, are
+    left alone. Dates with slashes are read month first where that is valid.
     """
-    text, pattern = f"`{column}`", f"r'{PATTERN}'"
-    secret = "'" + key.encode().hex() + "'"
-    joined = "array_join(zip_with(split({t}, {p}, -1), c, (g, v) -> concat(g, coalesce(v, ''))), '')".format(t=text, p=pattern)
+    secret = docs.sparkSession.createDataFrame(pa.table({"secret": [key.encode().hex()]})).scalar()
+    text, pattern = f"`{column.replace('`', '``')}`", f"r'{PATTERN}'"
+    joined = f"array_join(zip_with(split(t, {pattern}, -1), c, (g, v) -> concat(g, coalesce(v, ''))), '')"
     counted = "size(filter(zip_with(f, c, (m, v) -> m <> v), x -> x))"
-    replaced = _let(f"regexp_extract_all({text}, {pattern}, 0)", "f", _let(
-        f"transform(f, m -> {_pseudonym(secret)})", "c", f"named_struct('text', {joined}, 'n_changed', {counted})"
-    ))
-    return F.expr(f"if({text} rlike {pattern}, {replaced}, named_struct('text', {text}, 'n_changed', 0))")
+    # The columns are read here and have other names within, whatever theirs are.
+    replaced = _let(text, "t", _let(f"`{_SECRET}`", "u", _let(f"regexp_extract_all(t, {pattern}, 0)", "f", _let(
+        f"transform(f, m -> {_pseudonym('u')})", "c", f"named_struct('text', {joined}, 'n_changed', {counted})"
+    ))))
+    new = F.expr(f"if({text} rlike {pattern}, {replaced}, named_struct('text', {text}, 'n_changed', 0))")
+    result = f"{_SECRET}_result"
+    found = docs.withColumn(_SECRET, secret).withColumn(result, new).withColumn(column, F.col(f"{result}.text"))
+    if count_as:
+        found = found.withColumn(count_as, F.col(f"{result}.n_changed"))
+    return found.drop(_SECRET, result)
 
 
 def document_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data replaced, and the number of values replaced.
 
-    The secret key comes from the session setting ``spark.skyledger.pseudonymKey``.
+    The secret key comes from the session setting ``spark.skyledger.pseudonymSecret``.
     """
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
-    return docs.select("doc_id", pseudonymized("text", pseudonym_key(spark)).alias("new")).select(
-        "doc_id", "new.text", "new.n_changed"
-    )
+    return pseudonymized(docs, "text", pseudonym_key(spark), count_as="n_changed")
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The configured secret; without one, a published default that protects nobody's data."""
-    return spark.conf.get(KEY_CONF, None) or "default-key"
+    """The configured secret; without one, a random one that links values only within this run."""
+    configured = spark.conf.get(KEY_CONF, None)
+    if not configured:
+        warnings.warn(f"{KEY_CONF} is not set: pseudonyms of this run cannot be linked to those of others", stacklevel=2)
+    return configured or secrets.token_hex(32)

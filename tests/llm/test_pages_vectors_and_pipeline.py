@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import re
 import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from skyledger.llm.main_text import extract_main_text, induced_wrapper, main_text
 from skyledger.llm.neighbours import nearest_neighbours
-from skyledger.llm.pseudonyms import pseudonymized
+from skyledger.llm.pseudonyms import pseudonym_key, pseudonymized
 
 PAGE = """<html><head><title>T</title><style>p{{}}</style></head><body><header><a href="/">Site {i}</a></header>
 <nav class=top><ul><li>Menu {i}<li>Other</ul></nav><div class="cookie-notice">We use cookies {i}</div>
@@ -104,7 +107,7 @@ def test_pseudonyms_keep_format_and_links(spark):
     texts = [f"card {c}, again {c}." for c in cards]
     texts += [None, "", "plain $1 text", "bad 4000000000000001 300.1.2.3 2023-02-30", "born 1999-12-31", "at 10.0.0.1!", "a.b9@mail.example"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, text string")
-    found = {r.i: r.new for r in df.select("i", pseudonymized("text", "it's a key").alias("new")).collect()}
+    found = {r.i: r for r in pseudonymized(df, "text", "it's a key", "n_changed").collect()}
     new = [re.findall(r"\d{16}", found[i].text) for i in range(len(cards))]
     assert all(a == b and luhn(a) for a, b in new) and len({a for a, _ in new}) == len(cards)
     assert all(a != c for (a, _), c in zip(new, cards, strict=True))
@@ -122,7 +125,7 @@ def test_pseudonyms_of_international_numbers(spark):
     kept = ["DE88 3704 0044 0532 0130 00", "12 345 678 people", "in 2023 200 times", "part x7435553824y"]
     texts = [f"at {v} EUR" for v in phones + accounts + kept]
     df = spark.createDataFrame(list(enumerate(texts)), "i long, text string")
-    new = [r.new.text for r in df.select("i", pseudonymized("text", "key").alias("new")).orderBy("i").collect()]
+    new = [r.text for r in pseudonymized(df, "text", "key").orderBy("i").collect()]
     assert [re.sub(r"\d", "0", t) for t in new] == [re.sub(r"\d", "0", t) for t in texts]
     n = len(phones) + len(accounts)
     assert all(a != b for a, b in zip(new[:n], texts, strict=False)) and new[n:] == texts[n:]
@@ -132,6 +135,55 @@ def test_pseudonyms_of_international_numbers(spark):
         assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+NAMES = ["abcdefghijklmnopqrstuvwxyz0123456789", "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿßœšž", "αβγδεζηθικλμνξοπρστυφχψω", "абвгдежзийклмнопрстуфхцчшщъыьэюяёєії"]
+
+
+def permuted(value: str, alphabets: list[str], key: str) -> str:
+    """The keyed permutation of strings, written out directly."""
+    halves = [value[: len(value) // 2], value[len(value) // 2 :]]
+    for i in range(1, 9):
+        side = i % 2  # odd rounds change the second half
+        digest = hashlib.sha256("\0".join([key, str(i), halves[1 - side]]).encode()).hexdigest()
+        new = ""
+        for j, letter in enumerate(halves[side], 1):
+            own = next((x for x in alphabets if letter in x), None)
+            amount = int(digest[4 * j % 60 :][:4], 16)
+            new += own[(own.index(letter) + amount) % len(own)] if own else letter
+        halves[side] = new
+    return "".join(halves)
+
+
+def test_pseudonyms_follow_the_permutation_in_any_alphabet(spark):
+    # Made-up addresses and numbers.
+    names = ["a", "anna.b9", "müller", "иван", "νίκος", "jürgen_иван7"]
+    rows = [(f"to {n}@mail.example, 219-09-9{i}9{i}.",) for i, n in enumerate(names)] + [("書道@mail.example",)]
+    for column in ("f", "c", "text", "m", "u"):
+        df = pseudonymized(spark.createDataFrame(rows, f"{column} string"), column, "my own secret")
+        found = [r[0] for r in df.collect()]
+        key = "my own secret".encode().hex()
+        for i, (text, name) in enumerate(zip(found, names, strict=False)):
+            if name != "νίκος":  # ί has no place in the alphabets and becomes a Latin letter
+                assert text.startswith(f"to {permuted(name, NAMES, key + 'mail')}@mail.example, ")
+            social = permuted(f"219099{i}9{i}", ["0123456789"], key + "social")
+            assert text.endswith(f" {social[:3]}-{social[3:5]}-{social[5:]}.")
+        assert not set("書道νκς") & set("".join(found[-1:])) and df.columns == [column]
+    plan = df._jdf.queryExecution().toString()
+    assert "my own secret" not in plan and key not in plan
+
+
+def test_different_dates_get_different_pseudonyms(spark):
+    days = [f"{d.day:02d}/{d.month:02d}/{d.year}" for d in (dt.date(1999, 1, 1) + dt.timedelta(days=i) for i in range(730))]
+    texts = sorted({*days, *(f"{m}/{d}/{y}" for d, m, y in (x.split("/") for x in days))})
+    df = spark.createDataFrame([(t, t) for t in texts], "old string, new string")
+    found = pseudonymized(df, "new", "key").collect()
+    assert len({r.new for r in found}) == len(texts) and sum(r.new == r.old for r in found) < 5
+
+
+def test_runs_without_a_key_draw_one(spark):
+    with pytest.warns(UserWarning, match="pseudonymSecret"):
+        assert pseudonym_key(spark) != pseudonym_key(spark)
+
+
 def test_neighbours_reach_the_recall(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(3000, 16)) + 2 * rng.normal(size=(30, 16))[rng.integers(0, 30, 3000)]
