@@ -46,7 +46,7 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def with_pseudonyms(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in the texts; ``n_chars`` follows the new text."""
-    changed = docs.withColumn("text", pseudonymized("text", pseudonym_key(spark))["text"])
+    changed = pseudonymized(docs, "text", pseudonym_key(spark))
     return changed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
