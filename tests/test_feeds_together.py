@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.plans import airports, delay_star, publish, star_refresh
 from skyledger.plans.delay_history import merge_months
+from skyledger.plans.status_star import STATUS_DIMENSIONS
 from skyledger.session import stored
 from skyledger.sources.delay_csv import parse_delay_csv_lines
 from skyledger.sources.tables import read_table
@@ -145,3 +146,47 @@ def test_monthly_runs_continue_each_other(spark):
 def test_published_stars_are_sound(spark):
     links = publish.published_star_check(spark, data_dir("odd")).collect()
     assert len(links) == 9 and all(r.orphan_rows == r.repeated_keys == 0 and r.fact_rows > 0 for r in links)
+
+
+def test_broken_stars_are_reported(spark):
+    """Made-up stars: members 1 to 3, member 2 held twice; fact rows that point at 1, 2, 2, 9 and nothing."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS broken_stars")
+    for fact, dims in (("flight_fact_tab", delay_star.DELAY_DIMENSIONS), ("aviation_fact_tab", STATUS_DIMENSIONS)):
+        keys = [dim.key or dim.columns[0] for dim in dims]
+        spark.createDataFrame([(k,) * len(keys) for k in ("1", "2", "2", "9", None)], ", ".join(f"{k} string" for k in keys)).write.saveAsTable(
+            f"broken_stars.{fact}", mode="overwrite")
+        for dim, key in zip(dims, keys, strict=True):
+            spark.createDataFrame([("1",), ("2",), ("2",), ("3",)], f"{key} string").write.saveAsTable(f"broken_stars.{dim.name}", mode="overwrite")
+    found = publish.star_links(spark, "broken_stars").collect()
+    assert len(found) == 9
+    assert {(r.fact_rows, r.orphan_rows, r.repeated_keys, r.unused_members) for r in found} == {(5, 2, 1, 1)}
+
+
+def test_ontime_shares_of_both_feeds(spark):
+    """Made-up months: two airports in the delay feed, one of them and another in the status feed."""
+    delays = [("AAA", 2025, 1, 60.0, 6.0), ("AAA", 2025, 1, 40.0, 4.0), ("BBB", 2025, 1, 10.0, 5.0), ("AAA", 2024, 12, 9.0, 1.0)]
+    flights = [("KAA", "2025-01-03", "landed", d) for d in (None, 14.0, 15.0, float("nan"))]
+    flights += [("KCC", "2025-01-09", "landed", 99.0), ("KAA", "2025-01-03", "active", 99.0), ("KAA", "2025-02-01", "landed", 0.0), ("KAA", "soon", "landed", 0.0)]
+    found = airports.pair_ontime(
+        spark.createDataFrame(delays, "airport string, year long, month long, arr_flights double, arr_del15 double"),
+        spark.createDataFrame(flights, "arrival_icao string, flight_date string, flight_status string, arrival_delay double"),
+        spark.createDataFrame([("KAA", "AAA"), ("KCC", "CCC")], "icao string, airport string"),
+    )
+    assert {tuple(r) for r in found.collect()} == {
+        ("AAA", 2025, 1, 100.0, 90.0, 4, 75.0, 15.0), ("BBB", 2025, 1, 10.0, 50.0, None, None, None), ("CCC", 2025, 1, None, None, 1, 0.0, None),
+    }
+
+
+def test_airlines_of_a_route_by_their_record(spark):
+    """Made-up offers of four airlines on one route; one has no record at the destination."""
+    offers = [("KAA", "KBB", name) for name in ("Quick", "Quick", "Slow", "Even", "New", "Unknown")]
+    record = [("BBB", 7, "Quick", 50.0, 5.0), ("BBB", 7, "Quick", 50.0, 5.0), ("BBB", 7, "Slow", 10.0, 5.0), ("BBB", 7, "Even", 20.0, 2.0),
+              ("AAA", 7, "New", 10.0, 0.0), ("BBB", 8, "Slow", 4.0, 1.0), ("BBB", 7, "Unknown", 4.0, 0.0)]
+    found = airports.ranked_choices(
+        spark.createDataFrame(offers, "departure_icao string, arrival_icao string, airline_name string"),
+        spark.createDataFrame(record, "airport string, month long, carrier_name string, arr_flights double, arr_del15 double"),
+        spark.createDataFrame([("KAA", "AAA"), ("KBB", "BBB")], "icao string, airport string"),
+    )
+    assert {tuple(r)[2:] for r in found.collect()} == {
+        (7, "Quick", 100.0, 90.0, 1), (7, "Even", 20.0, 90.0, 1), (7, "Slow", 10.0, 50.0, 3), (8, "Slow", 4.0, 75.0, 1),
+    }
