@@ -12,6 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,6 +90,7 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
 
 
 _scratch: set[str] = set()
+_named_in_block: ContextVar[list[str] | None] = ContextVar("named_in_block", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -94,6 +98,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     base = ensure_checkpoint_dir(spark).rstrip("/")
     path = f"{base}/{purpose}-{uuid.uuid4().hex}"
     _scratch.add(path)
+    within = _named_in_block.get()
+    if within is not None:
+        within.append(path)
     return path
 
 
@@ -106,6 +113,24 @@ def drop_scratch(spark: SparkSession, path: str) -> None:
     _scratch.discard(path)
 
 
+@contextmanager
+def scratch_ends_here(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch folders named in the block when it ends.
+
+    For a step whose result is written elsewhere before the block ends. Folders
+    of other threads stay.
+    """
+    outer = _named_in_block.set([])
+    try:
+        yield
+    finally:
+        named = _named_in_block.get()
+        _named_in_block.reset(outer)
+        for path in named or []:
+            if path in _scratch:
+                drop_scratch(spark, path)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to a scratch folder and read back: computed once, and safe from lost executors."""
     path = scratch_path(df.sparkSession, purpose)
