@@ -150,18 +150,25 @@ def near_duplicates(
     ``doc_id`` reached over links of at most ``max_bits`` differing bits. Null
     and empty texts have the fingerprint 0 and are linked like any other;
     repeated rows come back repeated, other columns are left out, and an empty
-    table gives an empty result.
+    table gives an empty result. A null ``doc_id`` names a group only if it has
+    no other. Very long texts are fingerprinted whole.
     """
     marked = stored(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")), "fingerprints")
     firsts = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    classes = connected_components(linked_fingerprints(firsts, max_bits))
-    grouped = firsts.join(classes, F.col("fingerprint") == F.col("id"), "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
+    # Vertices are ordered by smallest document, null last, so that a component is named by its answer.
+    vertex = F.struct(F.isnull("first").alias("unnamed"), F.col("first").alias("doc_id"), "fingerprint")
+    ends = firsts.select("fingerprint", vertex.alias("vertex"))
+    links = (
+        linked_fingerprints(firsts, max_bits)
+        .join(ends.toDF("src", "from"), "src")
+        .join(ends.toDF("dst", "to"), "dst")
+        .select(F.col("from").alias("src"), F.col("to").alias("dst"))
     )
-    roots = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    return marked.join(grouped.join(roots, "component").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
+    linked = connected_components(links).select("id.fingerprint", "component")
+    classes = firsts.join(linked, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component.doc_id", "first").alias("component_id")
     )
+    return marked.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

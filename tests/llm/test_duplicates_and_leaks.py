@@ -57,6 +57,30 @@ def test_classes_of_odd_rows(spark):
     assert near_duplicates(df.where("false")).count() == 0
 
 
+def test_groups_are_named_by_their_smallest_document(spark):
+    """Copies changed in a few of many words, in any order of ids, and documents without an id between them."""
+    rng = random.Random(6)
+    rows = []
+    for group in range(12):
+        words = [f"g{group}w{rng.randrange(900)}" for _ in range(3000)]
+        for _ in range(rng.randint(1, 9)):
+            words[rng.randrange(len(words))] = "changed"
+            rows.append(" ".join(words))
+    rows += rows[:5]
+    ids = rng.sample(range(1000), len(rows))
+    ids = [None if i % 5 == 4 else n for i, n in enumerate(ids)]
+    found = near_duplicates(spark.createDataFrame(list(zip(ids, rows, strict=True)), "doc_id long, text string")).collect()
+    prints = {fingerprint(t.encode(), 4) for t in rows}
+    group_of = components(sorted(prints), lambda a, b: (a ^ b).bit_count() <= 4)
+    smallest: dict[int, int | None] = {}
+    for i, t in zip(ids, rows, strict=True):
+        group = group_of[fingerprint(t.encode(), 4)]
+        smallest[group] = min((n for n in (i, smallest.get(group)) if n is not None), default=None)
+    expected = [(i, smallest[group_of[fingerprint(t.encode(), 4)]]) for i, t in zip(ids, rows, strict=True)]
+    assert len(set(group_of.values())) < len(prints)
+    assert sorted(((r.doc_id, r.component_id) for r in found), key=str) == sorted(expected, key=str)
+
+
 def test_long_path_is_one_component(spark):
     edges = spark.range(3000).selectExpr("id as src", "id + 1 as dst").union(spark.createDataFrame([(9000, 8000), (5, 5)], "src long, dst long"))
     found = connected_components(edges).collect()
