@@ -19,7 +19,7 @@ from skyledger.llm.packing import pack_documents
 from skyledger.llm.pseudonyms import pseudonym_key, pseudonymized
 from skyledger.llm.simhash import near_duplicates
 from skyledger.llm.tokens import default_tokenizer
-from skyledger.session import stored
+from skyledger.session import drop_scratch, scratch_ends_here, scratch_path, stored
 from skyledger.sources.tables import read_table
 
 
@@ -32,10 +32,15 @@ def in_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and one of repeated rows."""
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    found = near_duplicates(docs.select(key.alias("doc_id"), "text"))
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    keyed = docs.select(F.struct(*docs.columns).alias("_document"), key.alias("_kept"))
-    return keyed.join(kept, "_kept", "left_semi").dropDuplicates(["_kept"]).select("_document.*")
+    found = stored(near_duplicates(docs.select(key.alias("doc_id"), "text")), "near-duplicate-groups")
+    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    copies = found.where(~first).select(F.col("doc_id").alias("_key"))
+    repeated = found.where(first).groupBy(F.col("doc_id").alias("_key")).count().where("count > 1").select("_key")
+    # Ids and hashes decide; whole documents are compared only where a row is repeated.
+    keyed = docs.select(F.struct(*docs.columns).alias("_document"), key.alias("_key"))
+    single = keyed.join(copies.unionByName(repeated), "_key", "left_anti")
+    one_of_repeated = keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return single.unionByName(one_of_repeated).select("_document.*")
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -65,8 +70,19 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder."""
-    docs = read_table(spark, folder, "documents")
+    """Apply all stages to the ``documents`` table of a folder.
+
+    A stage's input and whatever it stored on its way are deleted once its
+    result is written.
+    """
+    docs, written = read_table(spark, folder, "documents"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        path = scratch_path(spark, name.replace(" ", "-"))
+        with scratch_ends_here(spark):
+            kept = stage(spark, docs, folder)
+            kept.write.parquet(path)
+        docs = spark.read.schema(kept.schema).parquet(path)
+        if written:
+            drop_scratch(spark, written)
+        written = path
     return docs
