@@ -28,6 +28,8 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 #: Longer runs of one key are linked by walking from neighbour to neighbour, not pair by pair.
 SHORT_RUN = 16
+#: Fingerprints with more than this share of all rows, so at most its inverse in number, are joined without a shuffle.
+HEAVY_SHARE = 1 / 1000
 _BLOCK = 1 << 16
 _LINKS = pa.schema([("src", pa.int64()), ("dst", pa.int64())])
 
@@ -154,7 +156,7 @@ def near_duplicates(
     no other. Very long texts are fingerprinted whole.
     """
     marked = stored(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")), "fingerprints")
-    firsts = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    firsts = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("rows"))
     # Vertices are ordered by smallest document, null last, so that a component is named by its answer.
     vertex = F.struct(F.isnull("first").alias("unnamed"), F.col("first").alias("doc_id"), "fingerprint")
     ends = firsts.select("fingerprint", vertex.alias("vertex"))
@@ -165,10 +167,18 @@ def near_duplicates(
         .select(F.col("from").alias("src"), F.col("to").alias("dst"))
     )
     linked = connected_components(links).select("id.fingerprint", "component")
-    classes = firsts.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component.doc_id", "first").alias("component_id")
+    classes = stored(
+        firsts.join(linked, "fingerprint", "left").select(
+            "fingerprint", F.coalesce("component.doc_id", "first").alias("component_id"), "rows"
+        ),
+        "fingerprint-classes",
     )
-    return marked.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    heavy = F.col("rows") > HEAVY_SHARE * marked.count()
+    few, many = F.broadcast(classes.where(heavy).drop("rows")), classes.where(~heavy).drop("rows")
+    found = marked.join(few, "fingerprint").unionByName(
+        marked.join(few.select("fingerprint"), "fingerprint", "left_anti").join(many, "fingerprint")
+    )
+    return found.select("doc_id", "fingerprint", "component_id")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
