@@ -3,7 +3,8 @@
 A neighbour graph over a bounded sample of vectors is cut into balanced parts
 that keep neighbours together. A small classifier learns which parts a vector's
 neighbours lie in; it puts every vector into its most probable part and sends a
-query to several. There, candidates are ranked by their exact inner product.
+query to several: as few as find the wanted share of neighbours for vectors held
+out of the fit. There, candidates are ranked by their exact inner product.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from skyledger.sources.tables import read_table
 
 SAMPLE = 10_000
 PARTS = 64
-PROBES = 40  # reaches a recall of 0.9 even where vectors hardly cluster
+RECALL = 0.94  # wanted on held-out vectors; leaves room for the error of a small sample
+HELD_OUT = 5  # one in so many vectors of the sample
 GRAPH_NEIGHBOURS = 10
 CHUNK_ROWS = 20_000  # a larger part is spread over several tasks
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
@@ -110,6 +112,26 @@ def fit_router(vectors: np.ndarray, parts: int = PARTS, steps: int = 300) -> Rou
     return Router(w * np.float32(scale), b)
 
 
+def parts_to_search(router: Router, vectors: np.ndarray, queries: np.ndarray, k: int, recall: float) -> int:
+    """The fewest most probable parts that hold the wanted share of the queries' ``k`` nearest ``vectors``.
+
+    Neighbours in a sample are farther than those in the whole table, so that
+    the share found there is rather higher.
+    """
+    parts = len(router.bias)
+    if parts == 1 or not len(queries):
+        return parts
+    k = min(k, len(vectors))
+    home = router.parts(vectors, 1)[:, 0]
+    found = np.zeros(parts, np.int64)
+    for first in range(0, len(queries), 512):
+        asked = queries[first : first + 512]
+        near = np.argpartition(-(asked @ vectors.T), k - 1, axis=1)[:, :k]
+        place = np.argsort(router.parts(asked, parts), axis=1)
+        found += np.bincount(np.take_along_axis(place, home[near], axis=1).ravel(), minlength=parts)
+    return min(parts, int(np.searchsorted(np.cumsum(found), recall * found.sum())) + 1)
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     flat = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     return flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(flat), -1)
@@ -157,13 +179,15 @@ def _chunked(vectors: DataFrame, sizes: DataFrame, own: str, others: str) -> Dat
     )
 
 
-def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, probes: int = PROBES) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, recall: float = RECALL) -> DataFrame:
     """Rows ``(query_id, rank, vec_id, score)``: the ``k`` nearest found for each row that meets ``queries``.
 
     Candidates are all rows of ``vectors(vec_id, embedding)`` but the query's
     own. Vectors that are null, zero, or hold a null or non-finite component
     take no part, and neither do those shorter or longer than most. Only the
-    router is fitted on a sample, of about SAMPLE rows picked by a hash.
+    router and the number of parts to search, for a share ``recall`` of the true
+    neighbours, are fitted on a sample, of about SAMPLE rows picked by a hash.
+    Repeated rows are candidates each; other columns are left out.
     """
     spark = vectors.sparkSession
     usable = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(
@@ -177,7 +201,11 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, probes:
     sample = usable.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(1_000_000 * share)).select("embedding").toArrow()
     if not sample.num_rows:
         sample = usable.select("embedding").limit(SAMPLE).toArrow()
-    router = spark.sparkContext.broadcast(fit_router(_matrix(sample["embedding"])))
+    known = _matrix(sample["embedding"])
+    held_out = np.arange(len(known)) % HELD_OUT == HELD_OUT - 1
+    fitted = fit_router(known[~held_out])
+    probes = parts_to_search(fitted, known[~held_out], known[held_out], k, recall)
+    router = spark.sparkContext.broadcast(fitted)
 
     placed = usable.withColumn("part", _routed("embedding", router, 1)[0])
     asked = usable.where(queries).withColumn("part", F.explode(_routed("embedding", router, probes)))

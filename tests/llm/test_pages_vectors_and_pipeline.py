@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from skyledger.llm.main_text import extract_main_text, induced_wrapper, main_text
-from skyledger.llm.neighbours import nearest_neighbours
+from skyledger.llm.neighbours import fit_router, nearest_neighbours, parts_to_search
 from skyledger.llm.pseudonyms import pseudonym_key, pseudonymized
 
 PAGE = """<html><head><title>T</title><style>p{{}}</style></head><body><header><a href="/">Site {i}</a></header>
@@ -190,7 +190,7 @@ def test_neighbours_reach_the_recall(spark):
     vectors[100:140] = vectors[100]  # ties
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(9000, None), (9020, [0.0] * 16), (9040, [1.0, None] * 8), (9060, [float("nan")] * 16), (9080, [1.0]), (9100, [])]
-    df = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
+    df = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>").withColumn("part", F.lit("x"))
     found = nearest_neighbours(df, F.col("vec_id") % 20 == 0, k=10).toPandas()
     hits = 0
     for query in range(0, 3000, 20):
@@ -206,6 +206,18 @@ def test_neighbours_reach_the_recall(spark):
     assert nearest_neighbours(df.where("false"), F.lit(True)).count() == 0
 
 
+def test_clustered_vectors_are_searched_in_few_parts():
+    rng = np.random.default_rng(4)
+    centres = 4 * rng.normal(size=(40, 24))
+    clustered = centres[rng.integers(0, 40, 5000)] + rng.normal(size=(5000, 24))
+    spread = rng.normal(size=(5000, 24))
+    counts = []
+    for vectors in (clustered, spread):
+        router = fit_router(vectors[:4000])
+        counts.append(parts_to_search(router, vectors[:4000], vectors[4000:], 20, 0.9))
+    assert counts[0] <= 8 < counts[1] < len(router.bias)
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, tmp_path):
     words = "the house stands near a river and people walk there every day while rain falls softly on old roofs".split()
     rng = np.random.default_rng(7)
