@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.session import stored
@@ -19,26 +20,31 @@ DESCRIBING = {
     ),
 }
 MOST_VIOLATIONS = 0.02
+PARTS = 8  # one in so many determinants is looked at first
 Dependency = tuple[tuple[str, ...], str]
 
 
-def _violations(coded: DataFrame, wanted: list[Dependency]) -> dict[Dependency, int]:
+def _violations(coded: DataFrame, wanted: list[Dependency], parts: int = 1) -> dict[Dependency, int]:
     """For each ``(determinant, dependent)``, the fewest rows without which it would hold.
 
-    One job counts them all: of the rows with equal determinants, those with
-    another value than the most frequent one are in the way.
-    """
-
-    def group(columns: tuple[str, ...]) -> Column:
-        return F.xxhash64(*columns) if columns else F.lit(0).cast("long")
+    Of the rows with equal determinants, those with another value than the most
+    frequent one are in the way. Rows are added up for each set of columns apart,
+    so a set with few values leaves every task as few rows.
 
-    places = F.inline(F.array(*[
-        F.struct(F.lit(i).alias("wanted"), group(left).alias("determinant"), F.col(right).alias("dependent"))
-        for i, (left, right) in enumerate(wanted)
-    ]))
-    values = coded.select("rows", places).groupBy("wanted", "determinant", "dependent").agg(F.sum("rows").alias("rows"))
-    groups = values.groupBy("wanted", "determinant").agg((F.sum("rows") - F.max("rows")).alias("rows"))
-    return {wanted[r["wanted"]]: r["rows"] for r in groups.groupBy("wanted").agg(F.sum("rows").alias("rows")).collect()}
+    With ``parts``, only one in so many determinants counts, each with all its
+    rows: the whole table has at least as many violations.
+    """
+    if not wanted:
+        return {}
+    counts = []
+    for i, (left, right) in enumerate(wanted):
+        counted = coded.where(F.pmod(F.xxhash64(*left), F.lit(parts)) == 0) if left and parts > 1 else coded
+        # In the order of the table: all rules between the same columns share one count.
+        together = [c for c in coded.columns if c in (*left, right)]
+        values = counted.groupBy(*together).agg(F.sum("rows").alias("rows"))
+        groups = values.groupBy(*left).agg((F.sum("rows") - F.max("rows")).alias("rows"))
+        counts.append(groups.agg(F.sum("rows").alias("rows")).select(F.lit(i).alias("wanted"), "rows"))
+    return {wanted[r["wanted"]]: r["rows"] or 0 for r in reduce(DataFrame.unionByName, counts).collect()}
 
 
 def dependencies(rows: DataFrame, columns: tuple[str, ...], most: float = MOST_VIOLATIONS) -> DataFrame:
@@ -52,7 +58,8 @@ def dependencies(rows: DataFrame, columns: tuple[str, ...], most: float = MOST_V
     Determinants grow by one column at a time, and those that already determine
     a column are not extended for it. More columns never violate more rows: if
     all columns left together do not determine a column, no few of them are
-    tried. Equal rows are added up once, before.
+    tried. Equal rows are added up once, before. Most rules are broken so often
+    that a part of their determinants shows it; all others are counted in full.
     """
     spark = rows.sparkSession
     codes = [F.xxhash64(c).alias(c) for c in columns]
@@ -61,7 +68,8 @@ def dependencies(rows: DataFrame, columns: tuple[str, ...], most: float = MOST_V
     found: dict[Dependency, int] = {}
 
     def holding(wanted: list[Dependency]) -> dict[Dependency, int]:
-        return {d: n for d, n in _violations(coded, wanted).items() if n <= most * total} if wanted else {}
+        open_yet = [d for d, n in _violations(coded, wanted, PARTS).items() if n <= most * total]
+        return {d: n for d, n in _violations(coded, open_yet).items() if n <= most * total}
 
     undecided = list(columns) if total else []
     for size in range(len(columns)):

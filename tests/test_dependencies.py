@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from skyledger.plans.dependencies import column_dependencies, dependencies
+from skyledger.plans.dependencies import _violations, column_dependencies, dependencies
 from tests.compare import duckdb_result
 from tests.conftest import data_dir
 
@@ -42,6 +42,14 @@ def test_all_minimal_dependencies_are_found(spark, most):
     assert dependencies(df.where("false"), COLUMNS).count() == 0
 
 
+def test_a_part_of_the_determinants_never_breaks_a_rule_more_often(spark):
+    rows = spark.range(3000).selectExpr("id % 97 AS a", "id % 7 AS b", "id % 2 AS c", "1L AS rows")
+    rules = [((), "b"), (("a",), "b"), (("a", "c"), "b"), (("b",), "a")]
+    whole, part = _violations(rows, rules), _violations(rows, rules, parts=8)
+    assert whole[(), "b"] == part[(), "b"] == 3000 - 429
+    assert all(part[rule] <= whole[rule] for rule in rules) and 0 < part[("a",), "b"] < whole[("a",), "b"] / 3
+
+
 def test_codes_determine_names(spark):
     folder = data_dir("sf0.01")
     found = {(r.table_name, tuple(r.determinant), r.dependent): r.violating_rows for r in column_dependencies(spark, folder).collect()}
