@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from skyledger.operators.records import latest_fields
 from skyledger.plans.airports import missed_connections
 from tests.conftest import data_dir
 
@@ -21,3 +22,10 @@ def records(spark):
 
 def test_connections_read_the_records_once(spark):
     assert not any("flight_status" in path for path in missed_connections(spark, data_dir("sf0.001")).inputFiles())
+
+
+def test_latest_records_are_not_sorted_file_by_file(records):
+    latest = latest_fields(records, "departure_delay")
+    assert "Aggregate" not in _plan(latest).rsplit("Exchange", 1)[1]
+    found = {(r.flight_date, r.flight_icao): r.departure_delay for r in latest.collect()}
+    assert len(found) == 9 and found["2025-01-01", "XA1"] == 31
