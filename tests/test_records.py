@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from skyledger.operators.records import latest_fields
+from skyledger.operators.records import distinct_records, latest_fields
 from skyledger.plans.airports import missed_connections
 from tests.conftest import data_dir
 
@@ -29,3 +29,7 @@ def test_latest_records_are_not_sorted_file_by_file(records):
     assert "Aggregate" not in _plan(latest).rsplit("Exchange", 1)[1]
     found = {(r.flight_date, r.flight_icao): r.departure_delay for r in latest.collect()}
     assert len(found) == 9 and found["2025-01-01", "XA1"] == 31
+
+
+def test_distinct_records_are_not_sorted_file_by_file(records):
+    assert "Aggregate" not in _plan(distinct_records(records)).rsplit("Exchange", 1)[1]
