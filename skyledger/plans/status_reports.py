@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import valid_iso_date
 from skyledger.functions.percent import ratio_percent
 from skyledger.operators.cleaning import clean_flight_status
-from skyledger.operators.records import distinct_records, has_flight_code, latest_per_flight
+from skyledger.operators.records import distinct_records, has_flight_code, latest_per_flight, without_copies
 from skyledger.sources.snapshots import MissingSnapshotError
 from skyledger.sources.tables import read_table
 
@@ -261,7 +261,7 @@ def airline_code_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def flight_status_dedup(spark: SparkSession, root: str) -> DataFrame:
     """One row per record (page_id, pos), dropping landed copies."""
-    return distinct_records(_status(spark, root))
+    return without_copies(_status(spark, root))
 
 
 def status_preview(spark: SparkSession, root: str) -> DataFrame:

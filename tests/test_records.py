@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from skyledger.operators.records import distinct_records, latest_fields
+from skyledger.operators.records import distinct_records, latest_fields, without_copies
 from skyledger.plans.airports import missed_connections
 from tests.conftest import data_dir
 
@@ -33,3 +33,9 @@ def test_latest_records_are_not_sorted_file_by_file(records):
 
 def test_distinct_records_are_not_sorted_file_by_file(records):
     assert "Aggregate" not in _plan(distinct_records(records)).rsplit("Exchange", 1)[1]
+
+
+def test_only_copies_are_shuffled(records):
+    found = without_copies(records)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, records.distinct().collect()))
+    assert _plan(without_copies(records)).count("Exchange hashpartitioning") == 1
